@@ -78,8 +78,9 @@ def derived_dictionary(lines: DataFrame, doc_col: str = "doc", line_col: str = "
     them.  The document frequency is aggregated from distinct (word, doc)
     pairs, which are combined map-side before the shuffle.
     """
-    words = (lines.select(doc_col, F.explode(letter_words(F.col(line_col))).alias("name"))
-             .where(F.length("name") >= min_length))
+    long_words = F.array_distinct(F.filter(letter_words(F.col(line_col)),
+                                           lambda w: F.length(w) >= min_length))
+    words = lines.select(doc_col, F.explode(long_words).alias("name"))
     counts = (words.distinct().groupBy("name").agg(F.count("*").alias("docs"))
               .where(F.col("docs") >= min_docs))
     top = counts.orderBy(F.desc("docs"), F.asc("name")).limit(size)
