@@ -453,3 +453,39 @@ def document_graph_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def character_graph_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain with every text output; one profile row per vertex."""
     return NovelGraph(spark, data_dir).run_all()
+
+
+# Approximate reports
+
+def approx_name_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of documents mentioning each name."""
+    from castgraph.operators import approx
+    return approx.name_reach(NovelGraph(spark, data_dir).mentions)
+
+
+def approx_distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct name pairs and of graph vertices."""
+    from castgraph.operators import approx
+    return approx.distinct_pairs(NovelGraph(spark, data_dir).line_names, "names")
+
+
+def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name pairs sharing at least a thousandth of all pair counts."""
+    from castgraph.operators import approx
+    return approx.heavy_pairs(NovelGraph(spark, data_dir).line_names, "names")
+
+
+def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the final ranks."""
+    from castgraph.operators import approx
+    return approx.rank_quantiles(NovelGraph(spark, data_dir).ranks)
+
+
+# Incremental loads
+
+def pair_counts_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair counts kept current by merging daily load batches into a stored table."""
+    from castgraph.streaming import incremental
+    g = NovelGraph(spark, data_dir)
+    table = incremental.PairTable(spark, g.out("pair_table"))
+    return incremental.merge_daily(g.novel, g.names, table)
