@@ -18,12 +18,13 @@ pattern, whatever it holds.
 
 from __future__ import annotations
 
+import math
 import unicodedata
 
 # A Latin letter: a letter of the Latin script.
 LATIN_LETTER_CLASS = r"[\p{IsLatin}&&\p{L}]"
 
-# Dictionaries above this size are matched by a join instead of one pattern.
+# Largest dictionary compiled into one pattern.
 MAX_PATTERN_NAMES = 50_000
 
 
@@ -51,15 +52,37 @@ def _build_trie(names):
     return root
 
 
+# Alternations longer than this are split into groups of consecutive first
+# characters, each behind a look-ahead on the code-point range the group
+# spans.  A range test is one comparison (a class of scattered characters
+# is tested one character at a time), so a position meets a few ranges per
+# level instead of every branch.
+DISPATCH_WIDTH = 8
+
+
+def _dispatch(branches: list[tuple[str, str]]) -> str:
+    """Alternation of (first character, branch pattern) pairs sorted by first character."""
+    if len(branches) <= DISPATCH_WIDTH:
+        return "|".join(p for _, p in branches)
+    size = max(DISPATCH_WIDTH, math.ceil(math.sqrt(len(branches))))
+    groups = []
+    for i in range(0, len(branches), size):
+        group = branches[i:i + size]
+        span = _esc(group[0][0]) + "-" + _esc(group[-1][0])
+        groups.append("(?=[" + span + "])(?:" + _dispatch(group) + ")")
+    return "|".join(groups)
+
+
 def _node_pattern(node: dict, last_char: str, guards: bool) -> str:
-    branches = [_esc(ch) + _node_pattern(child, ch, guards)
+    children = [(ch, _esc(ch) + _node_pattern(child, ch, guards))
                 for ch, child in sorted(node.items()) if ch != ""]
+    parts = [_dispatch(children)] if children else []
     if "" in node:
         guarded = guards and is_latin_letter(last_char)
-        branches.append("(?!" + LATIN_LETTER_CLASS + ")" if guarded else "")
-    if len(branches) == 1:
-        return branches[0]
-    return "(?:" + "|".join(branches) + ")"
+        parts.append("(?!" + LATIN_LETTER_CLASS + ")" if guarded else "")
+    if len(parts) == 1 and len(children) <= 1:
+        return parts[0]
+    return "(?:" + "|".join(parts) + ")"
 
 
 def dictionary_pattern(names, latin_guards: bool = True) -> str:
@@ -72,16 +95,14 @@ def dictionary_pattern(names, latin_guards: bool = True) -> str:
         return r"(?!)"
     if len(names) > MAX_PATTERN_NAMES:
         raise ValueError(f"{len(names)} names exceed the pattern matcher's limit "
-                         f"of {MAX_PATTERN_NAMES}; use the join matcher")
+                         f"of {MAX_PATTERN_NAMES}")
     root = _build_trie(names)
     branches = []
     for ch, child in sorted(root.items()):
         guarded = latin_guards and is_latin_letter(ch)
         guard = "(?<!" + LATIN_LETTER_CLASS + ")" if guarded else ""
-        branches.append(guard + _esc(ch) + _node_pattern(child, ch, latin_guards))
-    first_chars = "".join(_esc(ch) for ch in sorted(root))
-    # The look-ahead on the first characters lets most positions fail at once.
-    return "(?=[" + first_chars + "])(?:" + "|".join(branches) + ")"
+        branches.append((ch, guard + _esc(ch) + _node_pattern(child, ch, latin_guards)))
+    return "(?:" + _dispatch(branches) + ")"
 
 
 def scan_leftmost_longest(line: str, names) -> list[str]:
