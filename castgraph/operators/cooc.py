@@ -31,10 +31,10 @@ def unordered_pairs(sets: DataFrame) -> DataFrame:
 
 
 def mirror(unordered: DataFrame) -> DataFrame:
-    """src, dst, cnt in both directions from rows with a < b."""
-    forward = unordered.select(F.col("a").alias("src"), F.col("b").alias("dst"), "cnt")
-    backward = unordered.select(F.col("b").alias("src"), F.col("a").alias("dst"), "cnt")
-    return forward.unionByName(backward)
+    """src, dst, cnt in both directions from rows with a < b (one pass, no union)."""
+    both = F.explode(F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
+                             F.struct(F.col("b").alias("src"), F.col("a").alias("dst"))))
+    return unordered.select(both.alias("e"), "cnt").select("e.src", "e.dst", "cnt")
 
 
 def pair_counts(df: DataFrame, items: str | Column) -> DataFrame:

@@ -5,6 +5,8 @@ applied with ``regexp_extract_all`` inside the scan's task, so the text of a
 line never leaves the task that read it.  Re-delivered copies of a line are
 merged after extraction, on the small name arrays, instead of shuffling the
 text: copies are equal, so merging before or after gives the same rows.
+Copies are equal in every column, so they are merged with ``distinct``,
+a hash aggregation on the row itself.
 """
 
 from __future__ import annotations
@@ -40,8 +42,7 @@ def typed_lines(novel: DataFrame) -> DataFrame:
 def doc_lines(novel: DataFrame) -> DataFrame:
     """line_id, doc, line_no, line: one row per distinct line_id with a line."""
     return (typed_lines(novel).where(F.col("line").isNotNull())
-            .dropDuplicates(["line_id"])
-            .select("line_id", "doc", "line_no", "line"))
+            .select("line_id", "doc", "line_no", "line").distinct())
 
 
 def doc_names(novel: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def line_names(novel: DataFrame, names: list[str], keep_text: bool = False) -> D
         cols.append("line")
     return (lines.where(F.col("line").isNotNull()).select(*cols)
             .where(F.size("names") > 0)
-            .dropDuplicates(["line_id"]))
+            .distinct())
 
 
 def mentions(line_names_df: DataFrame) -> DataFrame:
@@ -89,8 +90,7 @@ def token_mentions(novel: DataFrame, dictionary: DataFrame, dictionary_rows: int
              .select("line_id", "doc", "line_no",
                      F.posexplode(letter_words(F.col("line"))).alias("p", "name")))
     names = bounded_broadcast(dictionary.select("name"), dictionary_rows)
-    return (words.join(names, "name", "left_semi")
-            .dropDuplicates(["line_id", "p"])
+    return (words.join(names, "name", "left_semi").distinct()
             .select("doc", "line_no", (F.col("p") + 1).cast("int").alias("pos"), "name"))
 
 

@@ -12,6 +12,20 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster when the scan gives fewer tasks than cores.
+
+    A table stored as one large row group is read by a single task; the
+    text jobs spend their time per row (pattern matching), so such a scan
+    is redistributed once.  Scans that already have enough splits, as large
+    multi-file tables do, are left untouched.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
@@ -23,8 +37,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
 
 def novel_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """line_id, file_name, line_no, line, loaded_at: one row per delivered line."""
-    return read_table(spark, data_dir, "novel_lines",
-                      "line_id", "file_name", "line_no", "line", "loaded_at")
+    return spread(read_table(spark, data_dir, "novel_lines",
+                             "line_id", "file_name", "line_no", "line", "loaded_at"))
 
 
 def name_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +72,4 @@ def lineitem(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """doc_id, text: the shared prose documents."""
-    return read_table(spark, data_dir, "documents", "doc_id", "text")
+    return spread(read_table(spark, data_dir, "documents", "doc_id", "text"))
