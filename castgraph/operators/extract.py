@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castgraph.functions.evaluation import once
 from castgraph.functions.joins import bounded_broadcast
 from castgraph.functions.matching import MAX_PATTERN_NAMES, dictionary_pattern
 from castgraph.functions.text import doc_key, strip_final_cr
@@ -62,12 +63,14 @@ def line_names(novel: DataFrame, names: list[str], keep_text: bool = False) -> D
     lines = typed_lines(novel)
     found = F.regexp_extract_all(F.col("line"), F.lit(pattern), 0)
     cols = ["line_id", "doc", "line_no", "loaded_at",
-            F.length("line").cast("bigint").alias("chars"), found.alias("names")]
+            F.length("line").cast("bigint").alias("chars")]
     if keep_text:
         cols.append("line")
-    return (lines.where(F.col("line").isNotNull()).select(*cols)
-            .where(F.size("names") > 0)
-            .distinct())
+    # Computed once: the filter below would otherwise copy the match into
+    # itself and run it a second time, before the rows are spread.
+    matched = (lines.where(F.col("line").isNotNull())
+               .select(*cols, once(found).alias("names")))
+    return matched.where(F.size("names") > 0).distinct()
 
 
 def mentions(line_names_df: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castgraph.functions.evaluation import once
 from castgraph.operators import cooc, dictionary as dic, labels as lp, pagerank as pr, weights
 from castgraph.sources import tables
 from castgraph.sources.rounds import materialize
@@ -55,7 +56,7 @@ class DocumentGraph:
         listed = F.array(*[F.lit(w) for w in self.words]) if self.words else F.array().cast("array<string>")
         found = F.array_intersect(dic.letter_words(F.col("line")), listed)
         return (document_lines(self.docs)
-                .select("doc_id", "line_no", found.alias("names"))
+                .select("doc_id", "line_no", once(found).alias("names"))
                 .where(F.size("names") > 0))
 
     def pairs(self) -> DataFrame:

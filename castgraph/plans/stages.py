@@ -112,8 +112,7 @@ def adjacency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     name = F.when(F.col("reason").isNull(), F.col("name")).otherwise(
         F.split(F.col("value"), "\t", 2).getItem(0))
     rows = rows.withColumn("key", name)
-    repeats = (rows.where(F.col("reason").isNull()).groupBy("key")
-               .agg(F.count("*").alias("copies")))
+    repeats = rows.groupBy("key").agg(F.count("*").alias("copies"))
     rows = rows.join(repeats, "key", "left")
     sorted_ok = F.forall(
         F.sequence(F.lit(1), F.greatest(F.size("dsts") - 1, F.lit(1))),
