@@ -129,8 +129,12 @@ def adjacency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _adjacency_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    edges = tf.parse_adjacency(tables.adjacency_lines(spark, data_dir))
-    return edges.dropDuplicates(["src", "dst"])
+    """Every link of every valid adjacency line.
+
+    A line that is repeated sends its rank or its votes once per copy, as
+    the line-by-line jobs did; adjacency_checks reports such lines.
+    """
+    return tf.parse_adjacency(tables.adjacency_lines(spark, data_dir))
 
 
 def rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +213,7 @@ def _resume_point(spark: SparkSession, data_dir: str, job: str):
 def _state_edges(state: DataFrame) -> DataFrame:
     links = state.select(F.col("name").alias("src"), F.explode("links").alias("l"))
     return links.select("src", F.col("l.dst").alias("dst"), F.col("l.weight").alias("weight"),
-                        F.col("l.w5").alias("w5")).dropDuplicates(["src", "dst"])
+                        F.col("l.w5").alias("w5"))
 
 
 def rank_job_restart(spark: SparkSession, data_dir: str, rounds: int = pr.ROUNDS) -> DataFrame:

@@ -41,6 +41,32 @@ def _norm(v, digits):
     return v
 
 
+# Sums of doubles differ by summation order; values rounded to six decimals
+# can then land on both sides of a rounding boundary.
+TOLERANCE = 1e-9
+
+
+def _split(row):
+    exact = tuple(_norm(v, 12) for v in row if not isinstance(v, float))
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
+def _close(got, rows) -> bool:
+    """Equal as multisets when doubles may differ by a relative TOLERANCE."""
+    if len(got) != len(rows):
+        return False
+    left = sorted(_split(tuple(r)) for r in got)
+    right = sorted(_split(tuple(r)) for r in rows)
+    for (ka, fa), (kb, fb) in zip(left, right):
+        if ka != kb or len(fa) != len(fb):
+            return False
+        for x, y in zip(fa, fb):
+            if not math.isclose(x, y, rel_tol=TOLERANCE, abs_tol=TOLERANCE):
+                return False
+    return True
+
+
 def same_rows(spark_df, data_dir: str, sql: str, digits: int = 6):
     """(ok, message): the Spark rows equal the SQL rows as multisets, by column name."""
     cols, rows = duckdb_rows(data_dir, sql)
@@ -49,6 +75,8 @@ def same_rows(spark_df, data_dir: str, sql: str, digits: int = 6):
     b = Counter(tuple(_norm(v, digits) for v in r) for r in rows)
     if a == b:
         return True, f"{len(got)} rows equal"
+    if _close(got, rows):
+        return True, f"{len(got)} rows equal within {TOLERANCE:g}"
     only_a = list((a - b).elements())[:5]
     only_b = list((b - a).elements())[:5]
     return False, f"spark {len(got)} vs sql {len(rows)}; only spark {only_a}; only sql {only_b}"
