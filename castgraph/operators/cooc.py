@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from castgraph.functions.joins import bounded_broadcast
+
 
 def item_sets(df: DataFrame, items: str | Column) -> DataFrame:
     """items (sorted distinct array), groups (how many groups hold exactly this set)."""
@@ -43,15 +45,73 @@ def pair_counts(df: DataFrame, items: str | Column) -> DataFrame:
         "src", "dst", F.col("cnt").cast("bigint").alias("cnt"))
 
 
-def group_item_lists(df: DataFrame, group_col: str, item_col: str) -> DataFrame:
-    """group_col, items: the distinct items of each group.
+# Largest group whose items are gathered into one array; larger groups are
+# counted block by block.
+BLOCK_ITEMS = 2048
+
 
-    Distinct (group, item) rows are formed first with partial aggregation, so
-    a group is collected from at most one row per item it holds.
+def _block_pairs(rows: DataFrame, group_col: str, item_col: str, block: int) -> DataFrame:
+    """a, b, cnt (a < b) from the distinct rows of groups of more than block rows.
+
+    A group of k items is cut into C = ceil(k / block) chunks by a hash of
+    the item.  Every item is sent to the C blocks (chunk pair i <= j) it is
+    part of; each block is gathered in one task and yields the pairs inside
+    its chunk (i = j) or between its two chunks (i < j).  So each pair of the
+    group is made in exactly one block, and no task holds more than two
+    chunks, however large the group.
+    """
+    # k: rows given for the group, at least its number of distinct items.
+    chunks = F.ceil(F.col("k") / F.lit(block)).cast("int")
+    keyed = rows.select(group_col, item_col,
+                        F.pmod(F.xxhash64(item_col), chunks).cast("int").alias("c"),
+                        chunks.alias("n"))
+    spread = keyed.select(group_col, item_col, "c",
+                          F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("x"))
+    blocks = (spread.select(group_col, F.least("c", "x").alias("i"), F.greatest("c", "x").alias("j"),
+                            F.struct(F.col("c"), F.col(item_col).alias("item")).alias("e"))
+              .groupBy(group_col, "i", "j").agg(F.collect_list("e").alias("es")))
+    left = F.array_sort(F.transform(F.filter("es", lambda e: e["c"] == F.col("i")), lambda e: e["item"]))
+    right = F.transform(F.filter("es", lambda e: e["c"] == F.col("j")), lambda e: e["item"])
+    sides = blocks.select("i", "j", left.alias("l"), right.alias("r"))
+    inside = (sides.where(F.col("i") == F.col("j"))
+              .select(F.col("l").alias("items"), F.lit(1).cast("bigint").alias("groups")))
+    across = (sides.where(F.col("i") < F.col("j"))
+              .select(F.explode("l").alias("u"), "r")
+              .select("u", F.explode("r").alias("v"))
+              .select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b")))
+    within = unordered_pairs(inside)
+    return within.unionByName(across.groupBy("a", "b").agg(F.count("*").alias("cnt")))
+
+
+def group_pair_counts(df: DataFrame, group_col: str, item_col: str,
+                      block: int = BLOCK_ITEMS) -> DataFrame:
+    """src, dst, cnt: for (group, item) rows, the groups holding both items of each ordered pair.
+
+    Distinct (group, item) rows are formed with partial aggregation.  Groups
+    of at most block items are gathered into arrays and merged by equal item
+    set; larger groups are counted block by block, so no group is ever
+    gathered whole into one task.  The large groups are found first: there
+    are at most rows / block of them, and their keys are broadcast when that
+    measured count is within the broadcast bound, else joined with a shuffle.
     """
-    distinct = df.select(group_col, item_col).where(
-        F.col(group_col).isNotNull() & F.col(item_col).isNotNull()).distinct()
-    return distinct.groupBy(group_col).agg(F.collect_list(item_col).alias("items"))
+    given = df.select(group_col, item_col).where(
+        F.col(group_col).isNotNull() & F.col(item_col).isNotNull())
+    rows = given.distinct()
+    # A group's row count bounds its distinct items from above; the block
+    # path is exact for a group of any size, so the bound is enough here.
+    large = given.groupBy(group_col).agg(F.count("*").alias("k")).where(F.col("k") > block)
+    n_large = large.count()
+    if n_large == 0:
+        small_rows, large_pairs = rows, None
+    else:
+        keys = bounded_broadcast(large, n_large)
+        small_rows = rows.join(keys, group_col, "left_anti")
+        large_pairs = _block_pairs(rows.join(keys, group_col), group_col, item_col, block)
+    small = small_rows.groupBy(group_col).agg(F.collect_list(item_col).alias("items"))
+    pairs = unordered_pairs(item_sets(small, "items"))
+    if large_pairs is not None:
+        pairs = pairs.unionByName(large_pairs).groupBy("a", "b").agg(F.sum("cnt").alias("cnt"))
+    return mirror(pairs).select("src", "dst", F.col("cnt").cast("bigint").alias("cnt"))
 
 
 def strongest_partner(pairs: DataFrame) -> DataFrame:

@@ -2,15 +2,15 @@
 
 A weight is the share of the source's total count, rounded half up to five
 decimals and carried exactly as an integer number of 1e-5 units (``w5``).
-When the number of vertices is proven small, the per-source totals are
-computed with partial aggregation and broadcast back to the edges, so the
-edge table is not shuffled again; otherwise a window over the source does
-it in one shuffle.
+The per-source totals are computed with partial aggregation.  When the
+number of vertices is proven small they are broadcast back to the edges, so
+the edge table is not shuffled again; otherwise they are joined back with a
+shuffle join, which adaptive execution splits when one source is hot.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.functions.joins import BROADCAST_MAX_ROWS
@@ -27,11 +27,14 @@ def edge_weights(pairs: DataFrame, vertex_bound: int | None = None) -> DataFrame
 
     Sources whose total is 0 give no rows; rows with w5 = 0 are kept.
     """
+    totals = pairs.groupBy("src").agg(F.sum("cnt").alias("total"))
     if vertex_bound is not None and vertex_bound <= BROADCAST_MAX_ROWS:
-        totals = pairs.groupBy("src").agg(F.sum("cnt").alias("total"))
         with_total = pairs.join(F.broadcast(totals), "src")
     else:
-        with_total = pairs.withColumn("total", F.sum("cnt").over(Window.partitionBy("src")))
+        # A shuffle join, not a window over src: a source holding a large
+        # share of all edges is split over several tasks by the adaptive
+        # skew-join handling, where a window would give it to one task.
+        with_total = pairs.join(totals, "src")
     w5 = half_up_w5(F.col("cnt"), F.col("total"))
     return (with_total.where(F.col("total") > 0)
             .select("src", "dst", "cnt", w5.alias("w5"))

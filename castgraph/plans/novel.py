@@ -249,8 +249,7 @@ def cooc_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def cooc_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents shared by every ordered pair of different names."""
     g = NovelGraph(spark, data_dir)
-    per_doc = cooc.group_item_lists(g.mentions, "doc", "name")
-    return cooc.pair_counts(per_doc, "items")
+    return cooc.group_pair_counts(g.mentions, "doc", "name")
 
 
 def strongest_partner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -488,4 +487,6 @@ def pair_counts_incremental_merge(spark: SparkSession, data_dir: str) -> DataFra
     from castgraph.streaming import incremental
     g = NovelGraph(spark, data_dir)
     table = incremental.PairTable(spark, g.out("pair_table"))
-    return incremental.merge_daily(g.novel, g.names, table)
+    scanned = tables.read_table(spark, data_dir, "novel_lines",
+                                "line_id", "file_name", "line_no", "line", "loaded_at")
+    return incremental.merge_daily(scanned, g.names, table)

@@ -1,16 +1,22 @@
 """Keep a stored pair-count table current as daily load batches arrive.
 
-Each batch is the set of novel lines loaded on one UTC day.  Line ids that
-an earlier batch already applied are dropped (an anti-join against the
-applied-id log), the remaining lines are turned into pair counts, and the
-counts are merged into the stored table: the new version is the previous
-version plus the batch, summed per pair, written as a new folder.  The
-applied-id log gains one folder per applied batch and is never rewritten,
-so applying a batch again adds nothing.
+Each batch is the set of novel lines loaded on one UTC day, read with the
+day's time range pushed into the parquet scan.  Line ids that an earlier
+batch already applied are dropped (an anti-join against the applied-id
+log), the remaining lines are turned into pair counts, and the counts are
+merged into the stored table: the new version is the previous version plus
+the batch, summed per pair, written as a new folder.
+
+The applied-id log is partitioned by load day.  Copies of a line id are
+equal rows, so they carry the same load time; a batch is checked against
+the log partitions of its own days only, so the check does not grow with
+the history.  The log gains one folder per applied batch and is never
+rewritten, so applying a batch again adds nothing.
 """
 
 from __future__ import annotations
 
+import datetime
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +25,7 @@ from pyspark.sql import types as T
 
 from castgraph.functions.timeparts import utc_day
 from castgraph.operators import cooc, extract
+from castgraph.sources.tables import spread
 
 PAIR_SCHEMA = T.StructType([
     T.StructField("src", T.StringType()),
@@ -47,20 +54,29 @@ class PairTable:
         return self.spark.read.parquet(self._pairs_path(self.version))
 
     def applied(self) -> DataFrame:
+        """line_id, day of every applied line."""
         if self.version == 0:
-            return self.spark.createDataFrame([], "line_id BIGINT")
+            return self.spark.createDataFrame([], "line_id BIGINT, day DATE")
         folder = posixpath.join(self.root, "applied")
-        return self.spark.read.option("basePath", folder).parquet(folder).select("line_id")
-
-    def apply(self, batch_lines: DataFrame, names: list[str]) -> None:
-        """Merge one batch of novel lines; lines already applied add nothing."""
-        fresh = batch_lines.join(self.applied(), "line_id", "left_anti")
+        return (self.spark.read.option("basePath", folder).parquet(folder)
+                .select("line_id", F.col("day").cast("date").alias("day")))
+
+    def apply(self, batch_lines: DataFrame, names: list[str], first_day, last_day) -> None:
+        """Merge one batch of novel lines loaded on first_day..last_day (UTC dates).
+
+        Lines already applied add nothing.
+        """
+        applied = self.applied()
+        if self.version > 0:
+            applied = applied.where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+        fresh = batch_lines.join(applied.select("line_id"), "line_id", "left_anti")
         line_sets = extract.line_names(fresh, names)
         batch_pairs = cooc.pair_counts(line_sets, "names")
         merged = (self.pairs().unionByName(batch_pairs)
                   .groupBy("src", "dst").agg(F.sum("cnt").cast("bigint").alias("cnt")))
         nxt = self.version + 1
-        fresh.select("line_id").distinct().write.parquet(self._applied_path(nxt))
+        (fresh.select("line_id", utc_day(F.col("loaded_at")).alias("day")).distinct()
+         .write.partitionBy("day").parquet(self._applied_path(nxt)))
         merged.write.parquet(self._pairs_path(nxt))
         self.version = nxt
 
@@ -71,9 +87,19 @@ def load_days(novel: DataFrame) -> list:
     return [r["day"] for r in days.collect()]
 
 
+def day_batch(novel: DataFrame, day) -> DataFrame:
+    """Lines loaded on one UTC day, as a time range the parquet scan can use."""
+    start = datetime.datetime.combine(day, datetime.time(0), tzinfo=datetime.timezone.utc)
+    end = start + datetime.timedelta(days=1)
+    return novel.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
+
+
 def merge_daily(novel: DataFrame, names: list[str], table: PairTable) -> DataFrame:
-    """Apply every daily batch in date order; the stored table after the last one."""
+    """Apply every daily batch in date order; the stored table after the last one.
+
+    novel is the table as scanned; each batch is spread over the cluster
+    after its day has been selected.
+    """
     for day in load_days(novel):
-        batch = novel.where(utc_day(F.col("loaded_at")) == F.lit(day))
-        table.apply(batch, names)
+        table.apply(spread(day_batch(novel, day)), names, day, day)
     return table.pairs()
