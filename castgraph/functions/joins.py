@@ -1,8 +1,13 @@
-"""Broadcast only what is proven small.
+"""Broadcast only what is proven small; salt what is hot.
 
 A side is broadcast when its row count, measured on the table itself, is at
 most a bound; otherwise the join stays a shuffle join, which adaptive query
 execution can still turn into a broadcast, or split when a key is skewed.
+
+Iterative jobs keep their edge table partitioned by the join key across
+rounds, where adaptive execution cannot split a skewed partition.  There a
+key holding more than a partition's share of the edges is salted: its edges
+are spread over several buckets and its state row is copied to each.
 """
 
 from __future__ import annotations
@@ -17,3 +22,36 @@ BROADCAST_MAX_ROWS = 2_000_000
 def bounded_broadcast(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark df for broadcast when its measured row count allows it."""
     return F.broadcast(df) if rows <= max_rows else df
+
+
+# Buckets a hot key's edges are spread over.
+SALT_BUCKETS = 16
+
+
+def hot_keys(edges: DataFrame, key: str, partitions: int) -> list:
+    """Keys holding more than a partition's fair share of the edges.
+
+    Their counts add up to at most the edge count, so there are fewer than
+    `partitions` of them: a bounded list.
+    """
+    total = edges.count()
+    share = total / max(partitions, 1)
+    heavy = edges.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > share)
+    return [r[key] for r in heavy.select(key).collect()]
+
+
+def salted_edges(edges: DataFrame, key: str, other: str, hot: list,
+                 buckets: int = SALT_BUCKETS) -> DataFrame:
+    """edges hash-partitioned by (key, salt); a hot key's rows spread by a hash of other."""
+    salt = (F.when(F.col(key).isin(hot), F.pmod(F.xxhash64(other), F.lit(buckets)))
+            .otherwise(F.lit(0)).cast("int")) if hot else F.lit(0)
+    return edges.withColumn("salt", salt).repartition(key, "salt")
+
+
+def salted_state(state: DataFrame, name: str, hot: list, buckets: int = SALT_BUCKETS) -> DataFrame:
+    """state with a salt column: one row per bucket for hot names, salt 0 for the rest."""
+    if not hot:
+        return state.withColumn("salt", F.lit(0))
+    reps = F.when(F.col(name).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
+        F.array(F.lit(0)))
+    return state.withColumn("salt", F.explode(reps))

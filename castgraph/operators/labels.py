@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.functions.joins import BROADCAST_MAX_ROWS
-from castgraph.operators.pagerank import vertices_of
+from castgraph.operators.pagerank import prepare_edges, state_join, vertices_of
 from castgraph.sources.rounds import RoundStore
 
 ROUNDS = 10
@@ -29,11 +29,11 @@ def initial_labels(edges: DataFrame) -> DataFrame:
     return vertices_of(edges).withColumn("label", F.col("name"))
 
 
-def label_votes(edges: DataFrame, labels: DataFrame, small: bool = True) -> DataFrame:
+def label_votes(edges: DataFrame, labels: DataFrame, small: bool = True,
+                hot: list | None = None) -> DataFrame:
     """name, label, score: for each source, the w5 sum behind each neighbour label."""
-    state = F.broadcast(labels) if small else labels
-    return (edges.join(state, edges["dst"] == state["name"])
-            .groupBy(edges["src"].alias("name"), state["label"])
+    joined = state_join(edges, "dst", labels, small, hot or [])
+    return (joined.groupBy(edges["src"].alias("name"), F.col("label"))
             .agg(F.sum("w5").cast("bigint").alias("score")))
 
 
@@ -44,9 +44,10 @@ def best_labels(votes: DataFrame) -> DataFrame:
     return best.select(F.col("name").alias("src"), F.col("b.label").alias("new_label"))
 
 
-def label_step(edges: DataFrame, labels: DataFrame, small: bool = True) -> DataFrame:
+def label_step(edges: DataFrame, labels: DataFrame, small: bool = True,
+               hot: list | None = None) -> DataFrame:
     """One synchronous round: name, label."""
-    best = best_labels(label_votes(edges, labels, small))
+    best = best_labels(label_votes(edges, labels, small, hot))
     best = F.broadcast(best) if small else best
     return (labels.join(best, labels["name"] == best["src"], "left")
             .select("name", F.coalesce(F.col("new_label"), F.col("label")).alias("label")))
@@ -63,15 +64,14 @@ def label_propagation(edges: DataFrame, rounds: int = ROUNDS, store: RoundStore
     spark = edges.sparkSession
     store = store or RoundStore(spark, job="label")
     small = vertex_bound is not None and vertex_bound <= BROADCAST_MAX_ROWS
-    e = edges.select("src", "dst", "w5")
-    e = (e if small else e.repartition("dst")).cache()
+    e, hot = prepare_edges(edges.select("src", "dst", "w5"), small, "dst", "src")
     if start is None:
         state = store.save(initial_labels(e), 0)
         start_round = 0
     else:
         state = store.save(start.select("name", "label"), start_round)
     for t in range(start_round + 1, rounds + 1):
-        state = store.save(label_step(e, state, small), t)
+        state = store.save(label_step(e, state, small, hot), t)
     e.unpersist()
     return state
 

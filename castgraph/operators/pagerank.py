@@ -9,7 +9,8 @@ so the rank of vertices without out-edges is lost.
 The edges never move between rounds: when the vertex count is proven small
 the rank state is broadcast to the edge scan, otherwise the edges are
 hash-partitioned by source once and cached, and only the state is
-shuffled.  The contributions are summed with partial aggregation, so a
+shuffled.  A source holding more than a partition's share of the edges is
+salted, so its edges are spread over several partitions.  The contributions are summed with partial aggregation, so a
 vertex with a huge in-degree does not make one task do the work.
 """
 
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castgraph.functions.joins import BROADCAST_MAX_ROWS
+from castgraph.functions.joins import BROADCAST_MAX_ROWS, hot_keys, salted_edges, salted_state
 from castgraph.functions.ordering import with_positions
 from castgraph.sources.rounds import RoundStore
 
@@ -37,17 +38,32 @@ def initial_ranks(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("name")).distinct().withColumn("rank", F.lit(1.0))
 
 
-def _prepare(edges: DataFrame, small: bool, key: str) -> DataFrame:
+def prepare_edges(edges: DataFrame, small: bool, key: str, other: str) -> tuple[DataFrame, list]:
+    """(cached edges, hot keys) for the rounds.
+
+    Small graphs keep the edges as they are (the state is broadcast to
+    them); large ones are partitioned by (key, salt) once, hot keys salted.
+    """
+    if small:
+        return edges.cache(), []
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys(edges, key, partitions)
+    return salted_edges(edges, key, other, hot).cache(), hot
+
+
+def state_join(edges: DataFrame, key: str, state: DataFrame, small: bool, hot: list) -> DataFrame:
+    """edges joined with the state row of edges[key]: broadcast, or on (key, salt)."""
     if small:
-        return edges.cache()
-    return edges.repartition(key).cache()
+        state = F.broadcast(state)
+        return edges.join(state, edges[key] == state["name"])
+    state = salted_state(state, "name", hot)
+    return edges.join(state, (edges[key] == state["name"]) & (edges["salt"] == state["salt"]))
 
 
 def rank_step(edges: DataFrame, ranks: DataFrame, vertices: DataFrame, small: bool,
-              damping: float | None = None) -> DataFrame:
+              damping: float | None = None, hot: list | None = None) -> DataFrame:
     """One round: name, rank from the previous round's ranks."""
-    state = F.broadcast(ranks) if small else ranks
-    contrib = (edges.join(state, edges["src"] == state["name"])
+    contrib = (state_join(edges, "src", ranks, small, hot or [])
                .groupBy("dst").agg(F.sum(F.col("rank") * F.col("weight")).alias("s")))
     contrib = F.broadcast(contrib) if small else contrib
     arrived = F.coalesce(F.col("s"), F.lit(0.0))
@@ -67,7 +83,7 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float | None = Non
     spark = edges.sparkSession
     store = store or RoundStore(spark, job="rank")
     small = vertex_bound is not None and vertex_bound <= BROADCAST_MAX_ROWS
-    e = _prepare(edges.select("src", "dst", "weight"), small, "src")
+    e, hot = prepare_edges(edges.select("src", "dst", "weight"), small, "src", "dst")
     vertices = vertices_of(e).cache()
     if start is None:
         state = store.save(initial_ranks(e), 0)
@@ -75,7 +91,7 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float | None = Non
     else:
         state = store.save(start.select("name", "rank"), start_round)
     for t in range(start_round + 1, rounds + 1):
-        state = store.save(rank_step(e, state, vertices, small, damping), t)
+        state = store.save(rank_step(e, state, vertices, small, damping, hot), t)
     e.unpersist()
     vertices.unpersist()
     return state

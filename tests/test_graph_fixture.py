@@ -155,8 +155,8 @@ def test_tiny_weight_is_kept(spark):
 
 def test_document_pairs_count_documents(graph):
     ln, _, _ = graph
-    per_doc = cooc.group_item_lists(extract.mentions(ln), "doc", "name")
-    got = {(r.src, r.dst): r.cnt for r in cooc.pair_counts(per_doc, "items").collect()}
+    pairs = cooc.group_pair_counts(extract.mentions(ln), "doc", "name")
+    got = {(r.src, r.dst): r.cnt for r in pairs.collect()}
     assert got[("Ana", "Bo")] == 1 and got[("Bo", "Cy")] == 2 and got[("Dee", "Eli")] == 1
     assert ("Ana", "Dee") not in got
 
