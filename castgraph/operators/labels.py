@@ -102,3 +102,18 @@ def community_sizes(comms: DataFrame) -> DataFrame:
     """size, communities, names: how many communities have each size."""
     return comms.groupBy("size").agg(F.count("*").alias("communities")).select(
         "size", "communities", (F.col("size") * F.col("communities")).alias("names"))
+
+
+def community_graph(edges: DataFrame, labels: DataFrame, small: bool = True) -> DataFrame:
+    """src_label, dst_label, edges, cnt: the graph of communities.
+
+    Every edge is mapped to the final labels of its two ends; edges inside
+    one community are kept as a loop (src_label = dst_label), so each
+    community's inner weight stands beside its links to the others.
+    """
+    state = F.broadcast(labels) if small else labels
+    src = state.select(F.col("name").alias("src"), F.col("label").alias("src_label"))
+    dst = state.select(F.col("name").alias("dst"), F.col("label").alias("dst_label"))
+    return (edges.join(src, "src").join(dst, "dst")
+            .groupBy("src_label", "dst_label")
+            .agg(F.count("*").alias("edges"), F.sum("cnt").cast("bigint").alias("cnt")))

@@ -107,3 +107,19 @@ def rank_mass(history: DataFrame) -> DataFrame:
     """iteration, names, total: rows and summed rank of every saved round."""
     return history.groupBy("iteration").agg(F.count("*").alias("names"),
                                             F.sum("rank").alias("total"))
+
+
+def rank_changes(history: DataFrame) -> DataFrame:
+    """iteration, l1_change, max_change: how far each round moved the ranks.
+
+    A name missing from one of the two rounds counts with rank 0 there.
+    """
+    prev = history.select((F.col("iteration") + 1).alias("iteration"), "name",
+                          F.col("rank").alias("before"))
+    now = history.select("iteration", "name", F.col("rank").alias("after"))
+    rounds = history.select("iteration").distinct().where(F.col("iteration") >= 1)
+    both = (now.join(prev, ["iteration", "name"], "full")
+            .join(F.broadcast(rounds), "iteration", "left_semi"))
+    diff = F.abs(F.coalesce(F.col("after"), F.lit(0.0)) - F.coalesce(F.col("before"), F.lit(0.0)))
+    return (both.groupBy(F.col("iteration").cast("int").alias("iteration"))
+            .agg(F.sum(diff).alias("l1_change"), F.max(diff).alias("max_change")))

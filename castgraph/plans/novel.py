@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castgraph.functions.joins import bounded_broadcast
+from castgraph.functions.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 from castgraph.operators import cooc, dictionary as dic, extract, labels as lp, pagerank as pr
 from castgraph.operators import weights
 from castgraph.session import new_run_dir
@@ -422,6 +422,20 @@ def label_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     return lp.label_flips(g.label_store.history(), last=lp.ROUNDS)
 
 
+def rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rank round, the summed and the largest change of any name's rank."""
+    g = NovelGraph(spark, data_dir)
+    g.ranks
+    return pr.rank_changes(g.rank_store.history())
+
+
+def community_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared-line counts between the final communities, and inside each."""
+    g = NovelGraph(spark, data_dir)
+    small = g.vertex_bound <= BROADCAST_MAX_ROWS
+    return lp.community_graph(g.edges, g.labels, small)
+
+
 def community_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many communities have each size."""
     return lp.community_sizes(NovelGraph(spark, data_dir).communities)
