@@ -218,7 +218,10 @@ def write_text(df: DataFrame, path: str, order: list | None = None,
     if order:
         out = out.orderBy(*order)
     if partition_by:
-        out.repartition(partition_by).select(partition_by, "value").write.partitionBy(
-            partition_by).text(path)
+        # Rebalance, not repartition: adaptive execution splits a key that
+        # holds a large share of the rows over several writers (several
+        # files in its folder) and merges small keys into one task.
+        (out.hint("rebalance", partition_by).select(partition_by, "value")
+         .write.partitionBy(partition_by).text(path))
     else:
         out.select("value").write.text(path)
