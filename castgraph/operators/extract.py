@@ -52,12 +52,13 @@ def doc_names(novel: DataFrame) -> DataFrame:
     return files.select("file_name", doc_key(F.col("file_name")).alias("doc"))
 
 
-def line_names(novel: DataFrame, names: list[str], keep_text: bool = False) -> DataFrame:
-    """line_id, doc, line_no, loaded_at, chars, names for lines with a mention.
+def line_matches(novel: DataFrame, names: list[str], keep_text: bool = False) -> DataFrame:
+    """line_id, doc, line_no, loaded_at, chars, names per delivered line with a mention.
 
     names lists the matches of the line in text order, repeats kept: at each
     position the longest dictionary name, Latin names not inside Latin words.
-    One row per distinct line_id.
+    Re-delivered copies are still present; callers merge them after choosing
+    their columns, so the scan reads no column they do not use.
     """
     pattern = dictionary_pattern(names)
     lines = typed_lines(novel)
@@ -70,7 +71,21 @@ def line_names(novel: DataFrame, names: list[str], keep_text: bool = False) -> D
     # itself and run it a second time, before the rows are spread.
     matched = (lines.where(F.col("line").isNotNull())
                .select(*cols, once(found).alias("names")))
-    return matched.where(F.size("names") > 0).distinct()
+    return matched.where(F.size("names") > 0)
+
+
+def line_names(novel: DataFrame, names: list[str], keep_text: bool = False) -> DataFrame:
+    """line_matches with copies merged: one row per distinct line_id."""
+    return line_matches(novel, names, keep_text).distinct()
+
+
+def line_name_sets(novel: DataFrame, names: list[str]) -> DataFrame:
+    """line_id, names: one row per distinct line_id with a mention.
+
+    Copies of a line are equal rows, so merging on these two columns merges
+    them; the scan reads only the line id and the text.
+    """
+    return line_matches(novel, names).select("line_id", "names").distinct()
 
 
 def mentions(line_names_df: DataFrame) -> DataFrame:

@@ -57,6 +57,11 @@ class NovelGraph:
     def line_names(self) -> DataFrame:
         return extract.line_names(self.novel, self.names)
 
+    @cached_property
+    def line_sets(self) -> DataFrame:
+        """line_id, names: what the graph needs of stage one, read from two columns."""
+        return extract.line_name_sets(self.novel, self.names)
+
     @cached_property
     def mentions(self) -> DataFrame:
         return extract.mentions(self.line_names)
@@ -65,7 +70,7 @@ class NovelGraph:
     @cached_property
     def pairs(self) -> DataFrame:
         """src, dst, cnt: lines (distinct line_id) holding both names."""
-        return cooc.pair_counts(self.line_names, "names")
+        return cooc.pair_counts(self.line_sets, "names")
 
     # ---------------------------------------------------------- stage three
     @cached_property
@@ -479,13 +484,13 @@ def approx_name_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct name pairs and of graph vertices."""
     from castgraph.operators import approx
-    return approx.distinct_pairs(NovelGraph(spark, data_dir).line_names, "names")
+    return approx.distinct_pairs(NovelGraph(spark, data_dir).line_sets, "names")
 
 
 def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name pairs sharing at least a thousandth of all pair counts."""
     from castgraph.operators import approx
-    return approx.heavy_pairs(NovelGraph(spark, data_dir).line_names, "names")
+    return approx.heavy_pairs(NovelGraph(spark, data_dir).line_sets, "names")
 
 
 def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
