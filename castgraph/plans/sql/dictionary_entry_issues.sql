@@ -7,7 +7,7 @@ WITH c AS (
 firsts AS (
     SELECT clean, min(entry_no) AS first_entry FROM c WHERE length(clean) > 0 GROUP BY clean
 ),
-judged AS (
+classified AS (
     SELECT c.entry_no, c.raw AS name,
            CASE WHEN length(c.clean) = 0 THEN 'blank'
                 WHEN c.entry_no > f.first_entry THEN 'repeat'
@@ -17,4 +17,4 @@ judged AS (
            END AS issue
     FROM c LEFT JOIN firsts f ON c.clean = f.clean
 )
-SELECT entry_no, name, issue FROM judged WHERE issue IS NOT NULL
+SELECT entry_no, name, issue FROM classified WHERE issue IS NOT NULL

@@ -11,7 +11,7 @@ g AS (
            string_split(parts[1], ',') AS names
     FROM f
 ),
-judged AS (
+classified AS (
     SELECT source_file, value,
            CASE WHEN length(value) = 0 THEN 'empty'
                 WHEN tabs = 0 THEN 'no_tab'
@@ -22,4 +22,4 @@ judged AS (
            END AS reason
     FROM g
 )
-SELECT source_file, value, reason FROM judged WHERE reason IS NOT NULL
+SELECT source_file, value, reason FROM classified WHERE reason IS NOT NULL
