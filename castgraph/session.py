@@ -10,7 +10,11 @@ restart.
 from __future__ import annotations
 
 import posixpath
+import re
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +30,9 @@ RECOMMENDED_CONF = {
 }
 
 
+_shipped: set[str] = set()
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None,
                   app_name: str = "castgraph") -> SparkSession:
@@ -47,22 +54,36 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session for checkpoints.
 
     Taken from the running context first, then from ``spark.checkpoint.dir``.
-    When neither is set (a bare session), the SQL warehouse folder is used,
-    which on a cluster is shared storage as well.
+    A local session without either gets a new temporary folder; on a cluster
+    the setting is needed, since executors do not see each other's disks.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir() or root
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = posixpath.join(warehouse, "_castgraph_checkpoints")
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="castgraph-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    return root
+    return sc.getCheckpointDir() or root
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, once per application.
+
+    Functions that run in Python workers import their modules there, so the
+    workers need the code also when it was not installed or submitted with the job.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="castgraph-")) / "castgraph_package.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for file in sorted(package.rglob("*.py")):
+            out.write(file, file.relative_to(package.parent))
+    sc.addPyFile(str(archive))
+    _shipped.add(sc.applicationId)
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
