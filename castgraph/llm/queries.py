@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castgraph.llm import bpe, exact_dedup, knn, language_id, mixing, pii, simhash, toxicity
+from castgraph.llm import bpe, exact_dedup, knn, language_id, line_dedup, mixing, passages, pii, simhash, toxicity
 from castgraph.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -98,3 +98,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     points = rows.where(F.col("embedding").isNotNull() & finite).select(
         F.col("vec_id").alias("id"), steps.alias("v"), (F.col("vec_id") % 20 == 0).alias("is_query"))
     return knn.nearest(points, NEIGHBOURS)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier documents."""
+    left = passages.remove_repeats(read_table(spark, data_dir, "documents", "doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lines of every document repeat an earlier line, but for one word at most."""
+    found = line_dedup.repeated_lines(read_table(spark, data_dir, "documents", "doc_id", "text"))
+    return found.select("doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "removed")
