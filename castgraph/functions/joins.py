@@ -12,7 +12,9 @@ are spread over several buckets and its state row is copied to each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Row bound for a side table that is broadcast to every task.
@@ -24,34 +26,42 @@ def bounded_broadcast(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_RO
     return F.broadcast(df) if rows <= max_rows else df
 
 
-# Buckets a hot key's edges are spread over.
-SALT_BUCKETS = 16
-
-
-def hot_keys(edges: DataFrame, key: str, partitions: int) -> list:
-    """Keys holding more than a partition's fair share of the edges.
+def hot_keys(edges: DataFrame, key: str, partitions: int) -> dict:
+    """Keys holding more than a partition's fair share of the edges, each with its number of buckets.
 
-    Their counts add up to at most the edge count, so there are fewer than
-    `partitions` of them: a bounded list.
+    A bucket holds about one share.  The counts add up to at most the edge
+    count, so there are fewer than `partitions` keys: a bounded table.
     """
     total = edges.count()
     share = total / max(partitions, 1)
     heavy = edges.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > share)
-    return [r[key] for r in heavy.select(key).collect()]
+    return {r[key]: math.ceil(r["n"] / share) for r in heavy.collect()}
+
+
+def _buckets(key: str, hot: dict) -> Column:
+    """The number of buckets of a key: 1 unless it is hot."""
+    known = F.create_map(*(F.lit(x) for pair in hot.items() for x in pair))
+    return F.coalesce(known[F.col(key)], F.lit(1))
+
+
+def join_columns(key: str, hot: dict) -> list[str]:
+    """What the edges are partitioned by: the key, and the salt only if some key is hot.
+
+    A salt that is always 0 would be dropped from the join by the optimizer,
+    and the partitioning by (key, salt) would then not serve it.
+    """
+    return [key, "salt"] if hot else [key]
 
 
-def salted_edges(edges: DataFrame, key: str, other: str, hot: list,
-                 buckets: int = SALT_BUCKETS) -> DataFrame:
-    """edges hash-partitioned by (key, salt); a hot key's rows spread by a hash of other."""
-    salt = (F.when(F.col(key).isin(hot), F.pmod(F.xxhash64(other), F.lit(buckets)))
-            .otherwise(F.lit(0)).cast("int")) if hot else F.lit(0)
-    return edges.withColumn("salt", salt).repartition(key, "salt")
+def salted_edges(edges: DataFrame, key: str, other: str, hot: dict, partitions: int) -> DataFrame:
+    """edges hash-partitioned by their join columns; a hot key's rows spread by a hash of other."""
+    if hot:
+        edges = edges.withColumn("salt", F.pmod(F.xxhash64(other), _buckets(key, hot)).cast("int"))
+    return edges.repartition(partitions, *join_columns(key, hot))
 
 
-def salted_state(state: DataFrame, name: str, hot: list, buckets: int = SALT_BUCKETS) -> DataFrame:
-    """state with a salt column: one row per bucket for hot names, salt 0 for the rest."""
+def salted_state(state: DataFrame, name: str, hot: dict) -> DataFrame:
+    """state with one row per bucket of a hot name, numbered in a salt column, if any name is hot."""
     if not hot:
-        return state.withColumn("salt", F.lit(0))
-    reps = F.when(F.col(name).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
-        F.array(F.lit(0)))
-    return state.withColumn("salt", F.explode(reps))
+        return state
+    return state.withColumn("salt", F.explode(F.sequence(F.lit(0), _buckets(name, hot) - 1)))

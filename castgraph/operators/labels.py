@@ -30,9 +30,9 @@ def initial_labels(edges: DataFrame) -> DataFrame:
 
 
 def label_votes(edges: DataFrame, labels: DataFrame, small: bool = True,
-                hot: list | None = None) -> DataFrame:
+                hot: dict | None = None) -> DataFrame:
     """name, label, score: for each source, the w5 sum behind each neighbour label."""
-    joined = state_join(edges, "dst", labels, small, hot or [])
+    joined = state_join(edges, "dst", labels, small, hot or {})
     return (joined.groupBy(edges["src"].alias("name"), F.col("label"))
             .agg(F.sum("w5").cast("bigint").alias("score")))
 
@@ -45,7 +45,7 @@ def best_labels(votes: DataFrame) -> DataFrame:
 
 
 def label_step(edges: DataFrame, labels: DataFrame, small: bool = True,
-               hot: list | None = None) -> DataFrame:
+               hot: dict | None = None) -> DataFrame:
     """One synchronous round: name, label."""
     best = best_labels(label_votes(edges, labels, small, hot))
     best = F.broadcast(best) if small else best

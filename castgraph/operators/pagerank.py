@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castgraph.functions.joins import BROADCAST_MAX_ROWS, hot_keys, salted_edges, salted_state
+from castgraph.functions.joins import BROADCAST_MAX_ROWS, hot_keys, join_columns, salted_edges, salted_state
 from castgraph.functions.ordering import with_positions
 from castgraph.sources.rounds import RoundStore
 
@@ -38,32 +38,35 @@ def initial_ranks(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("name")).distinct().withColumn("rank", F.lit(1.0))
 
 
-def prepare_edges(edges: DataFrame, small: bool, key: str, other: str) -> tuple[DataFrame, list]:
+def prepare_edges(edges: DataFrame, small: bool, key: str, other: str) -> tuple[DataFrame, dict]:
     """(cached edges, hot keys) for the rounds.
 
     Small graphs keep the edges as they are (the state is broadcast to
-    them); large ones are partitioned by (key, salt) once, hot keys salted.
+    them); large ones are partitioned by the join columns once, hot keys salted.
     """
     if small:
-        return edges.cache(), []
+        return edges.cache(), {}
     partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = hot_keys(edges, key, partitions)
-    return salted_edges(edges, key, other, hot).cache(), hot
+    placed = salted_edges(edges, key, other, hot, partitions).cache()
+    placed.count()  # the planner knows how cached rows are partitioned once they are there
+    return placed, hot
 
 
-def state_join(edges: DataFrame, key: str, state: DataFrame, small: bool, hot: list) -> DataFrame:
-    """edges joined with the state row of edges[key]: broadcast, or on (key, salt)."""
+def state_join(edges: DataFrame, key: str, state: DataFrame, small: bool, hot: dict) -> DataFrame:
+    """edges joined with the state row of edges[key]: broadcast, or on the join columns."""
     if small:
         state = F.broadcast(state)
         return edges.join(state, edges[key] == state["name"])
     state = salted_state(state, "name", hot)
-    return edges.join(state, (edges[key] == state["name"]) & (edges["salt"] == state["salt"]))
+    pairs = zip(join_columns(key, hot), join_columns("name", hot))
+    return edges.join(state, [edges[a] == state[b] for a, b in pairs])
 
 
 def rank_step(edges: DataFrame, ranks: DataFrame, vertices: DataFrame, small: bool,
-              damping: float | None = None, hot: list | None = None) -> DataFrame:
+              damping: float | None = None, hot: dict | None = None) -> DataFrame:
     """One round: name, rank from the previous round's ranks."""
-    contrib = (state_join(edges, "src", ranks, small, hot or [])
+    contrib = (state_join(edges, "src", ranks, small, hot or {})
                .groupBy("dst").agg(F.sum(F.col("rank") * F.col("weight")).alias("s")))
     contrib = F.broadcast(contrib) if small else contrib
     arrived = F.coalesce(F.col("s"), F.lit(0.0))
@@ -97,9 +100,13 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float | None = Non
     return state
 
 
-def ranking(ranks: DataFrame) -> DataFrame:
-    """pos, name, rank: by rank rounded to 6 decimals descending, then name."""
-    order = [F.round("rank", 6).desc(), F.col("name").asc()]
+def ranking(ranks: DataFrame, decimals: int | None = 6) -> DataFrame:
+    """pos, name, rank: by rank descending, then name.
+
+    Ranks equal in so many decimals count as ties; None compares them in full.
+    """
+    rank = F.col("rank") if decimals is None else F.round("rank", decimals)
+    order = [rank.desc(), F.col("name").asc()]
     return with_positions(ranks.select("name", "rank"), order).select("pos", "name", "rank")
 
 

@@ -14,5 +14,5 @@ r(iteration, name, rank) AS (
     WHERE r.iteration < 20
     GROUP BY r.iteration, l.dst
 )
-SELECT row_number() OVER (ORDER BY round(rank, 6) DESC, name ASC) AS pos, name, rank
+SELECT row_number() OVER (ORDER BY rank DESC, name ASC) AS pos, name, rank
 FROM r WHERE iteration = 20

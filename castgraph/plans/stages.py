@@ -142,8 +142,8 @@ def rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = materialize(_adjacency_edges(spark, data_dir), "edges")
     store = RoundStore(spark, job="rank")
     ranks = pr.pagerank(edges, store=store, vertex_bound=_vertex_count(edges))
-    ranked = pr.ranking(ranks)
-    tf.write_text(tf.ranking_text(ranked), posixpath.join(store.root, "..", "ranking"), order=["pos"])
+    ranked = pr.ranking(ranks, decimals=None)
+    tf.write_text(tf.ranking_text(ranked), new_run_dir(spark, "ranking"), order=["pos"])
     return ranked
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from castgraph.functions.joins import hot_keys
 from castgraph.operators import labels as lp, pagerank as pr, weights
 from castgraph.sources.rounds import materialize
@@ -21,6 +23,29 @@ def test_hub_is_hot(spark):
     edges = hub_edges(spark)
     assert "H" in hot_keys(edges, "src", 8)
     assert "x" not in hot_keys(edges, "src", 8)
+    # The hub has more than a third of the edges, so it gets its share of 80 partitions.
+    assert hot_keys(edges, "src", 80)["H"] >= 80 // 3
+
+
+@pytest.mark.parametrize("hub", [True, False])
+def test_edges_stay_in_place(spark, hub):
+    """No exchange lies above the cached edges, whether a key is hot or not."""
+    edges = hub_edges(spark).select("src", "dst", "weight")
+    if not hub:
+        edges = materialize(spark.range(80).selectExpr(
+            "concat('n', id) src", "concat('n', (id + 1) % 80) dst", "1.0D weight"), "ring")
+        partitions = spark.conf.get("spark.sql.shuffle.partitions")
+        assert not hot_keys(edges, "src", int(partitions))
+    placed, hot = pr.prepare_edges(edges, False, "src", "dst")
+    assert bool(hot) == hub
+    state = materialize(pr.initial_ranks(edges), "ranks")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = pr.state_join(placed, "src", state, False, hot)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        placed.unpersist()
+    assert "Exchange" not in plan[:plan.index("InMemoryRelation")], plan
 
 
 def test_salted_rank_equals_broadcast_rank(spark):
@@ -36,3 +61,11 @@ def test_salted_labels_equal_broadcast_labels(spark):
     salted = sorted(lp.label_propagation(edges, vertex_bound=None).collect())
     broadcast = sorted(lp.label_propagation(edges, vertex_bound=100).collect())
     assert salted == broadcast
+
+
+def test_close_ranks_are_ordered_in_full(spark):
+    # Made-up ranks that agree in six decimals.
+    ranks = spark.createDataFrame([("a", 1.00000001), ("b", 1.00000002), ("c", 1.00000002)], "name STRING, rank DOUBLE")
+    order = lambda **kw: [r["name"] for r in pr.ranking(ranks, **kw).orderBy("pos").collect()]
+    assert order(decimals=None) == ["b", "c", "a"]
+    assert order() == ["a", "b", "c"]
