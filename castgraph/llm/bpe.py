@@ -31,7 +31,7 @@ from castgraph.llm.words import map_texts
 # numbers and other marks with a space before them, and white space.
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
           r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-CACHED_PIECES = 300_000
+CACHED_PIECES = 500_000
 CACHED_PAIRS = 300_000
 CACHED_BYTES = 64
 DECODE_TOKENS = 1 << 18
@@ -129,8 +129,8 @@ class Vocabulary:
         longest = [-1] * len(piece)
         for end, token in self._finder.iter(piece.decode("latin-1")):
             longest[end + 1 - lengths[token]] = token  # the longest comes last
-        taken, at, before = array("i"), 0, -1
-        while at < len(piece):
+        taken, at, before, end = [], 0, -1, len(piece)
+        while at < end:
             token = longest[at]
             while token >= 0 and before >= 0:
                 fits = table.get((before, token))
@@ -147,7 +147,7 @@ class Vocabulary:
             else:  # nothing fits here: give back the last token and try its shorter ones
                 at -= lengths[taken.pop()]
                 before = taken[-1] if taken else -1
-        return taken
+        return array("i", taken)
 
     def _remember(self, left: int, right: int) -> bool:
         """compatible(left, right), kept in the table of pairs."""
@@ -209,20 +209,25 @@ def tokenizer_definition(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode(docs: DataFrame, definition: Broadcast, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode(docs: DataFrame, definition: Broadcast, carry: Sequence[str] = ("doc_id",),
+           decoded: bool = False) -> DataFrame:
     """carry..., ids (array<int>): the token ids of every text.
 
     docs has text (string); null is the empty text and has no ids.  The strings
-    of added tokens in a text become those tokens.
+    of added tokens in a text become those tokens.  With decoded set, the ids are
+    decoded again at once, into the column decoded.
     """
     def work(texts: list[bytes]) -> dict[str, pa.Array]:
         vocabulary = _vocabulary(definition)
         packed = [vocabulary.encode(t.decode("utf-8", "replace")) for t in texts]
         ends = np.cumsum([0, *(len(p) // 4 for p in packed)])
         ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
-        return {"ids": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), ids)}
+        out = {"ids": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), ids)}
+        if decoded:
+            out["decoded"] = pa.array([vocabulary.decode(np.frombuffer(p, np.int32)) for p in packed], pa.string())
+        return out
 
-    return map_texts(docs, list(carry), "ids array<int>", work)
+    return map_texts(docs, list(carry), "ids array<int>" + ", decoded string" * decoded, work)
 
 
 def decode(encoded: DataFrame, definition: Broadcast) -> DataFrame:

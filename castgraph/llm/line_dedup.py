@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from castgraph.functions.evaluation import once
 from castgraph.llm.rows import POSITION, positioned, stored
 from castgraph.llm.words import map_texts
 
@@ -129,11 +130,12 @@ def repeated_lines(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> Dat
     open_lines = halves.join(shared, "half", "left_semi").select("line").distinct()
     wanted = (firsts.join(open_lines, "line", "left_semi").select("line", "spot.*")
               .groupBy(*POSITION).agg(F.collect_list(F.struct("line_no", "line")).alias("wanted")))
-    text_lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n", -1)
-    one_line = F.trim(F.regexp_replace(text_lines[F.col("line_no")], r"[\x20\x09-\x0D]+", " "))
-    ages = placed.select("doc_id", *POSITION, "text").join(wanted, list(POSITION))
-    texts = stored(ages.select("doc_id", "text", F.inline("wanted"))
-                   .select("doc_id", "line_no", "line", one_line.alias("text")), "open_lines")
+    lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n", -1)
+    picked = F.transform("wanted", lambda w: F.struct(
+        w["line_no"].alias("line_no"), w["line"].alias("line"), F.get(F.col("all_lines"), w["line_no"]).alias("text")))
+    texts = stored(placed.select("doc_id", *POSITION, "text").join(wanted, list(POSITION))
+                   .select("doc_id", "wanted", once(lines).alias("all_lines")).select("doc_id", F.inline(picked))
+                   .withColumn("text", F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))), "open_lines")
 
     def spread(raw: list[bytes]) -> dict[str, pa.Array]:
         rows = [[{"variant": v, "place": p} for v, p in zip(*(x.tolist() for x in variants(t.split())))] for t in raw]

@@ -112,13 +112,13 @@ def mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most_repeats: int =
     def count(texts: list[bytes]) -> dict[str, pa.Array]:
         return {"size": pa.array([len(t.split()) for t in texts], pa.int64())}
 
-    sizes = stored(map_texts(docs, ["doc_id", "source", *carry], "size bigint", count)
+    sizes = stored(map_texts(docs, list(dict.fromkeys(["doc_id", "source", *carry])), "size bigint", count)
                    .withColumn("row", F.monotonically_increasing_id()), "sizes")
     sources = stored(source_targets(sizes, weights, most_repeats), "sources")
     largest = sources.agg(F.max("n_docs")).first()[0] or 0
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rows = (sizes.withColumnRenamed("source", "__source")
-            .join(sources, F.col("__source").eqNullSafe(F.col("source"))).drop("__source", "source")
+    rows = (sizes.join(sources.withColumnRenamed("source", "__source"),
+                       F.col("__source").eqNullSafe(F.col("source"))).drop("__source")
             .withColumn("whole", F.floor(rate)).withColumn("chance", rate - F.col("whole"))
             .withColumn("open", F.col("n_docs")))
     decided, turn = [], 0

@@ -7,7 +7,7 @@ is split so that every task orders only suffixes that can meet:
 
 1. Each passage is represented by its anchor, the piece of ANCHOR bytes in it with
    the smallest hash.  Equal passages have equal anchors, and neighbouring passages
-   mostly share theirs, so about one anchor in twenty bytes is left.
+   mostly share theirs, so about one anchor in fifteen bytes is left.
 2. Anchors are brought together by hash.  Those that only one document has are done.
 3. The passages around the others are brought together by anchor and sorted; those
    with an earlier document beside them are marked.
@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from castgraph.llm.rows import POSITION, positioned, stored
 from castgraph.session import ship_package
 
-LENGTH, ANCHOR = 50, 16
+LENGTH, ANCHOR = 50, 24
 PIECES = LENGTH - ANCHOR + 1
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 32 << 20
 CHUNK = 1 << 22
 FACTOR, MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 PLACE = np.uint64((1 << 24) - 1)
@@ -55,9 +55,10 @@ def runs(text: bytes) -> np.ndarray:
         codes = np.frombuffer(text, np.uint8, min(len(text) - at, CHUNK + LENGTH - 1), at).astype(np.uint64)
         size, value = 1, (codes + np.uint64(1)) * MIX
         while size < ANCHOR:
-            value, size = _combined(value, size, 2 * size), 2 * size
+            step = min(2 * size, ANCHOR)
+            value, size = _combined(value, size, step), step
         anchor = (value ^ value >> np.uint64(29)) * MIX
-        whole = _combined(_combined(value, 16, 32), 32, LENGTH)
+        whole = _combined(_combined(value, ANCHOR, 2 * ANCHOR), 2 * ANCHOR, LENGTH)
         # The smallest anchor of each passage, the first of equal ones, with its place.
         least, size = anchor & ~PLACE | np.arange(len(anchor), dtype=np.uint64), 1
         while size < PIECES:
@@ -92,11 +93,13 @@ def _unpack(blobs: pa.ChunkedArray, *types: type) -> list[np.ndarray]:
 
 def _several(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Whether each key comes with more than one document."""
+    out = np.zeros(len(keys), bool)
+    if not len(keys):
+        return out
     order = np.lexsort([docs, keys])
     k, d = keys[order], docs[order]
-    begin = np.nonzero(np.append(True, k[1:] != k[:-1]))[0] if len(k) else np.zeros(0, int)
+    begin = np.nonzero(np.append(True, k[1:] != k[:-1]))[0]
     end = np.append(begin[1:], len(k))
-    out = np.zeros(len(k), bool)
     out[order] = np.repeat(d[begin] != d[end - 1], end - begin)
     return out
 
@@ -142,13 +145,7 @@ def _shared(group: pa.Table) -> pa.Table:
     with_anchor = mark >= 2
     use = mark % 2 == 1
     use[with_anchor] |= _several(short[with_anchor], doc[with_anchor])
-    file, row, start = file[use], row[use], start[use]
-    order = np.lexsort([start, row, file])
-    file, row, start = file[order], row[order], start[order]
-    first = np.nonzero(np.append(True, (file[1:] != file[:-1]) | (row[1:] != row[:-1])))[0] if len(row) else []
-    starts = pa.ListArray.from_arrays(pa.array(np.append(first, len(row)).astype(np.int32)), pa.array(start))
-    return pa.table({POSITION[0]: file[first] if len(row) else pa.array([], pa.int64()),
-                     POSITION[1]: row[first] if len(row) else pa.array([], pa.int64()), "starts": starts})
+    return _per_document(file[use], row[use], start[use][:, None], "starts")
 
 
 def _passages(n_buckets: int):
@@ -174,7 +171,7 @@ def _passages(n_buckets: int):
                 cut = b"".join([texts[o][s:s + m + LENGTH - 1] for o, s, m, done in
                                 zip(owner[i].tolist(), start[i].tolist(), n[i].tolist(), settled[i].tolist())
                                 if not done])
-                rows.append((b, _pack(key[i], file[owner[i]], row[owner[i]], doc[owner[i]], start[i],
+                rows.append((b, _pack(key[i], content[i], file[owner[i]], row[owner[i]], doc[owner[i]], start[i],
                                       np.where(settled[i], -n[i], n[i]).astype(np.int8), cut)))
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()),
                                               pa.array([r[1] for r in rows], pa.binary())], names=["bucket", "packed"])
@@ -199,44 +196,65 @@ def repeated(suffixes: list[np.ndarray], docs: np.ndarray) -> np.ndarray:
     return out
 
 
+def _later(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether a smaller document has the same key."""
+    return repeated([keys], docs)
+
+
+def _pieces(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 def _marked(group: pa.Table) -> pa.Table:
-    """Step 3, sorting: the byte ranges that repeat earlier documents."""
-    key, file, row, doc, start, n, text = _unpack(group["packed"], np.uint64, np.int64, np.int64, np.int64,
-                                                  np.int64, np.int8, np.uint8)
+    """Step 3, sorting: the byte ranges that repeat earlier documents, a row per document."""
+    key, content, file, row, doc, start, n, text = _unpack(
+        group["packed"], np.uint64, np.uint64, np.int64, np.int64, np.int64, np.int64, np.int8, np.uint8)
     n = n.astype(np.int64)
     settled = n < 0
     length = np.where(settled, 0, n + LENGTH - 1)
-    at = np.cumsum(length) - length
-    open_runs = np.nonzero(~settled)[0]
-    open_runs = open_runs[_several(key[open_runs], doc[open_runs])]
-    which = np.repeat(open_runs, n[open_runs])
-    inside = np.arange(len(which)) - np.repeat(np.cumsum(n[open_runs]) - n[open_runs], n[open_runs])
-    word, size = text.astype(np.uint64), 1
+    at, n = np.cumsum(length) - length, np.abs(n)
+    # Runs that an earlier document has as a whole need no sorting.
+    waiting = np.nonzero(~settled)[0]
+    settled[waiting[_later(content[waiting], doc[waiting])]] = True
+    waiting = np.nonzero(~settled)[0]
+    waiting = waiting[_several(key[waiting], doc[waiting])]
+    n_open, length = n[waiting], length[waiting]
+    word, size = text[_pieces(at[waiting], length)].astype(np.uint64), 1
     while size < 8:
         word, size = word[:-size] << np.uint64(8 * size) | word[size:], 2 * size
-    places = at[which] + inside
+    places = _pieces(np.cumsum(length) - length, n_open)
+    which, inside = np.repeat(waiting, n_open), _pieces(np.zeros(len(waiting), int), n_open)
     hit = repeated([word[places + i] for i in (*range(0, LENGTH - 8, 8), LENGTH - 8)], doc[which])
     which, inside = which[hit], inside[hit]
-    joins = (np.diff(which) == 0) & (np.diff(inside) == 1)
-    first = np.nonzero(np.append(True, ~joins))[0][:len(which)]
+    first = np.nonzero(np.append(True, (np.diff(which) != 0) | (np.diff(inside) != 1)))[0][:len(which)]
     last = np.append(first[1:], len(which))[:len(first)] - 1
     done = np.nonzero(settled)[0]
     run = np.concatenate([which[first], done])
     begin = start[run] + np.concatenate([inside[first], np.zeros(len(done), int)])
-    end = start[run] + np.concatenate([inside[last], -n[done] - 1]) + LENGTH
-    return pa.table({POSITION[0]: file[run], POSITION[1]: row[run], "start": begin, "end": end})
+    end = start[run] + np.concatenate([inside[last], n[done] - 1]) + LENGTH
+    return _per_document(file[run], row[run], np.column_stack([begin, end]), "ranges")
+
+
+def _per_document(file: np.ndarray, row: np.ndarray, values: np.ndarray, name: str) -> pa.Table:
+    """The values (one or more a place) of each document as one array."""
+    order = np.lexsort([values[:, 0], row, file])
+    file, row = file[order], row[order]
+    first = np.nonzero(np.append(True, (np.diff(file) != 0) | (np.diff(row) != 0)))[0][:len(row)]
+    offsets = np.append(first, len(row)) * values.shape[1]
+    lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values[order].ravel()))
+    return pa.table({POSITION[0]: file[first], POSITION[1]: row[first], name: lists})
 
 
-def cut(text: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
-    """text without the ranges, and the number of separate pieces taken out."""
-    kept, done, pieces, end = [], 0, 0, -1
-    for a, b in sorted(ranges):
-        if a > end:
-            pieces += 1
-            kept.append(text[done:a])
-        end = max(end, b)
-        done = end
-    return b"".join([*kept, text[done:]]), pieces
+def cut(text: bytes, ranges: np.ndarray) -> tuple[bytes, int]:
+    """text without the ranges (rows of start and end), and the number of separate pieces taken out."""
+    if not len(ranges):
+        return text, 0
+    ranges = ranges[np.argsort(ranges[:, 0], kind="stable")]
+    reach = np.maximum.accumulate(ranges[:, 1])
+    first = np.nonzero(np.append(True, ranges[1:, 0] > reach[:-1]))[0]
+    begin, end = ranges[first, 0].tolist(), reach[np.append(first[1:], len(ranges)) - 1].tolist()
+    return b"".join(text[a:b] for a, b in zip([0, *end], [*begin, len(text)])), len(first)
 
 
 def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -261,16 +279,18 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> Dat
               .applyInArrow(_shared, f"{places}, starts array<bigint>")
               .groupBy(*POSITION).agg(F.flatten(F.collect_list("starts")).alias("starts")))
     marked = (texts.join(shared, list(POSITION)).select(*POSITION, "doc_id", "raw", "starts")
-              .mapInArrow(_passages(n_buckets), packed).groupBy("bucket")
-              .applyInArrow(_marked, f"{places}, start bigint, end bigint")
-              .groupBy(*POSITION).agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
+              .mapInArrow(_passages(4 * n_buckets), packed).groupBy("bucket")
+              .applyInArrow(_marked, f"{places}, ranges array<bigint>")
+              .groupBy(*POSITION).agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
     marked = stored(marked, "repeated_passages")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, left, pieces = batch.column(len(carry)).to_pylist(), [], []
-            for text, ranges in zip(texts, batch.column(len(carry) + 1).to_pylist()):
-                rest, n = cut(text, [(r["start"], r["end"]) for r in ranges or ()])
+            lists = batch.column(len(carry) + 1)
+            values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+            for text, a, b in zip(texts, ends, ends[1:]):
+                rest, n = cut(text, values[a:b].reshape(-1, 2))
                 left.append(rest)
                 pieces.append(n)
             sizes = np.array([len(t) for t in texts], np.int64)
@@ -282,5 +302,6 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> Dat
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*carry).schema.fields)
     whole = placed.select(*carry, *POSITION, raw.alias("raw")).join(marked, list(POSITION), "left")
-    return whole.select(*carry, "raw", "ranges").mapInArrow(
+    ranges = F.coalesce("ranges", F.array().cast("array<bigint>"))
+    return whole.select(*carry, "raw", ranges).mapInArrow(
         finish, f"{fields}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

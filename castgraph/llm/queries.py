@@ -65,9 +65,9 @@ def tokenizer_path() -> str:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text they decode to."""
     definition = bpe.tokenizer_definition(spark, tokenizer_path())
-    encoded = bpe.encode(read_table(spark, data_dir, "documents", "doc_id", "text"), definition)
+    encoded = bpe.encode(read_table(spark, data_dir, "documents", "doc_id", "text"), definition, decoded=True)
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return bpe.decode(encoded, definition).select(
+    return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -46,9 +46,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, source, ids and n_tokens of every document, checked by decoding them again."""
     definition = bpe.tokenizer_definition(spark, queries.tokenizer_path())
-    encoded = bpe.encode(docs, definition, ["doc_id", "source", "text"])
+    encoded = bpe.encode(docs, definition, ["doc_id", "source", "text"], decoded=True)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return bpe.decode(encoded, definition).select(
+    return encoded.select(
         "doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("restored"))
 
 
