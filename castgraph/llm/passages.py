@@ -7,7 +7,7 @@ is split so that every task orders only suffixes that can meet:
 
 1. Each passage is represented by its anchor, the piece of ANCHOR bytes in it with
    the smallest hash.  Equal passages have equal anchors, and neighbouring passages
-   mostly share theirs, so about one anchor in fifteen bytes is left.
+   mostly share theirs, so about one anchor in seventeen bytes is left.
 2. Anchors are brought together by hash.  Those that only one document has are done.
 3. The passages around the others are brought together by anchor and sorted; those
    with an earlier document beside them are marked.
@@ -28,9 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.llm.rows import POSITION, positioned, stored
+from castgraph.llm.words import map_texts
 from castgraph.session import ship_package
 
-LENGTH, ANCHOR = 50, 24
+LENGTH, ANCHOR = 50, 20
 PIECES = LENGTH - ANCHOR + 1
 BUCKET_BYTES = 32 << 20
 CHUNK = 1 << 22
@@ -91,6 +92,12 @@ def _unpack(blobs: pa.ChunkedArray, *types: type) -> list[np.ndarray]:
     return [np.concatenate(c) for c in columns]
 
 
+def _compressed(texts: list[bytes]) -> dict[str, pa.Array]:
+    """Texts as they are shuffled, at about half their size."""
+    packer = zstandard.ZstdCompressor(level=1)
+    return {"raw": pa.array([packer.compress(t) for t in texts], pa.binary())}
+
+
 def _several(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Whether each key comes with more than one document."""
     out = np.zeros(len(keys), bool)
@@ -153,7 +160,7 @@ def _passages(n_buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             file, row, doc = _order(batch)
-            texts, found = batch.column(3).to_pylist(), []
+            texts, found = [zstandard.decompress(t) for t in batch.column(3).to_pylist()], []
             for text, starts in zip(texts, batch.column(4)):
                 table = runs(text)
                 found.append(table[np.isin(table[:, 1], np.asarray(starts.values).astype(np.uint64))])
@@ -278,7 +285,8 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> Dat
     shared = (texts.mapInArrow(_anchors(n_buckets), packed).groupBy("bucket")
               .applyInArrow(_shared, f"{places}, starts array<bigint>")
               .groupBy(*POSITION).agg(F.flatten(F.collect_list("starts")).alias("starts")))
-    marked = (texts.join(shared, list(POSITION)).select(*POSITION, "doc_id", "raw", "starts")
+    packed_texts = map_texts(placed, [*POSITION, "doc_id"], "raw binary", _compressed)
+    marked = (packed_texts.join(shared, list(POSITION)).select(*POSITION, "doc_id", "raw", "starts")
               .mapInArrow(_passages(4 * n_buckets), packed).groupBy("bucket")
               .applyInArrow(_marked, f"{places}, ranges array<bigint>")
               .groupBy(*POSITION).agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
@@ -286,7 +294,8 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> Dat
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, left, pieces = batch.column(len(carry)).to_pylist(), [], []
+            texts = [zstandard.decompress(t) for t in batch.column(len(carry)).to_pylist()]
+            left, pieces = [], []
             lists = batch.column(len(carry) + 1)
             values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
             for text, a, b in zip(texts, ends, ends[1:]):
@@ -301,7 +310,7 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> Dat
                 names=[*carry, "n_bytes", "n_removed", "n_spans", "kept"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*carry).schema.fields)
-    whole = placed.select(*carry, *POSITION, raw.alias("raw")).join(marked, list(POSITION), "left")
+    whole = map_texts(placed, [*carry, *POSITION], "raw binary", _compressed).join(marked, list(POSITION), "left")
     ranges = F.coalesce("ranges", F.array().cast("array<bigint>"))
     return whole.select(*carry, "raw", ranges).mapInArrow(
         finish, f"{fields}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
