@@ -19,23 +19,18 @@ pattern, whatever it holds.
 from __future__ import annotations
 
 import math
-import unicodedata
+
+import regex
 
 # A Latin letter: a letter of the Latin script.
 LATIN_LETTER_CLASS = r"[\p{IsLatin}&&\p{L}]"
 
-# Largest dictionary compiled into one pattern.
-MAX_PATTERN_NAMES = 50_000
+_LATIN_LETTER = regex.compile(r"(?V1)[\p{Script=Latin}&&\p{L}]")
 
 
 def is_latin_letter(ch: str) -> bool:
     """Python twin of LATIN_LETTER_CLASS, for building guards and for tests."""
-    if not ch.isalpha():
-        return False
-    try:
-        return unicodedata.name(ch).startswith("LATIN ")
-    except ValueError:
-        return False
+    return _LATIN_LETTER.fullmatch(ch) is not None
 
 
 def _esc(ch: str) -> str:
@@ -55,8 +50,8 @@ def _build_trie(names):
 # Alternations longer than this are split into groups of consecutive first
 # characters, each behind a look-ahead on the code-point range the group
 # spans.  A range test is one comparison (a class of scattered characters
-# is tested one character at a time), so a position meets a few ranges per
-# level instead of every branch.
+# is tested one character at a time), and groups are split again, so the tests
+# at a position grow with the logarithm of the dictionary.
 DISPATCH_WIDTH = 8
 
 
@@ -64,7 +59,7 @@ def _dispatch(branches: list[tuple[str, str]]) -> str:
     """Alternation of (first character, branch pattern) pairs sorted by first character."""
     if len(branches) <= DISPATCH_WIDTH:
         return "|".join(p for _, p in branches)
-    size = max(DISPATCH_WIDTH, math.ceil(math.sqrt(len(branches))))
+    size = max(DISPATCH_WIDTH, math.ceil(len(branches) / DISPATCH_WIDTH))
     groups = []
     for i in range(0, len(branches), size):
         group = branches[i:i + size]
@@ -93,9 +88,6 @@ def dictionary_pattern(names, latin_guards: bool = True) -> str:
     names = sorted({n for n in names if n})
     if not names:
         return r"(?!)"
-    if len(names) > MAX_PATTERN_NAMES:
-        raise ValueError(f"{len(names)} names exceed the pattern matcher's limit "
-                         f"of {MAX_PATTERN_NAMES}")
     root = _build_trie(names)
     branches = []
     for ch, child in sorted(root.items()):

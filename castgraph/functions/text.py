@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 PAIR_DELIMITERS = (",", "\t")
 ADJACENCY_DELIMITERS = (",", "|", "\t")
 NAME_LIST_DELIMITERS = (" ", "\t", "\n", "\r")
+LINE_DELIMITERS = ("\t", "\n", "\r")
 
 # Leading or trailing characters at or below U+0020 are cut from names.
 _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"

@@ -16,17 +16,15 @@ from pyspark.sql import functions as F
 
 from castgraph.functions.evaluation import once
 from castgraph.functions.joins import bounded_broadcast
-from castgraph.functions.matching import MAX_PATTERN_NAMES, dictionary_pattern
+from castgraph.functions.matching import dictionary_pattern
 from castgraph.functions.text import doc_key, strip_final_cr
 from castgraph.operators.dictionary import letter_words
+from castgraph.sources.rounds import materialize
 
 
-def dictionary_names(dictionary: DataFrame, max_names: int = MAX_PATTERN_NAMES) -> list[str]:
-    """The cleaned names as a list, refused beyond max_names entries."""
-    rows = dictionary.select("name").limit(max_names + 1).collect()
-    if len(rows) > max_names:
-        raise ValueError(f"dictionary holds more than {max_names} names")
-    return [r["name"] for r in rows]
+def dictionary_names(dictionary: DataFrame) -> list[str]:
+    """The cleaned names as a list, from which the driver builds the pattern."""
+    return [r["name"] for r in dictionary.select("name").collect()]
 
 
 def typed_lines(novel: DataFrame) -> DataFrame:
@@ -40,10 +38,21 @@ def typed_lines(novel: DataFrame) -> DataFrame:
                         strip_final_cr(F.col("line")).alias("line"), "loaded_at")
 
 
-def doc_lines(novel: DataFrame) -> DataFrame:
-    """line_id, doc, line_no, line: one row per distinct line_id with a line."""
-    return (typed_lines(novel).where(F.col("line").isNotNull())
-            .select("line_id", "doc", "line_no", "line").distinct())
+def repeated_deliveries(novel: DataFrame) -> DataFrame:
+    """line_id, copies: the line ids delivered more than once."""
+    return novel.groupBy("line_id").agg(F.count("*").alias("copies")).where("copies > 1")
+
+
+def doc_lines(novel: DataFrame, repeats: DataFrame) -> DataFrame:
+    """line_id, doc, line_no, line: one row per distinct line_id with a line.
+
+    repeats holds the line ids delivered more than once; only their rows are
+    merged, all other texts stay where they were read.
+    """
+    lines = typed_lines(novel).where(F.col("line").isNotNull()).select("line_id", "doc", "line_no", "line")
+    ids = repeats.select("line_id")
+    return lines.join(ids, "line_id", "left_anti").unionByName(
+        lines.join(ids, "line_id", "left_semi").distinct())
 
 
 def doc_names(novel: DataFrame) -> DataFrame:
@@ -142,11 +151,11 @@ def name_frequency(line_names_df: DataFrame, dictionary: DataFrame) -> DataFrame
 
 
 def crowded_lines(line_names_df: DataFrame, max_names: int = 50) -> DataFrame:
-    """doc, line_no, k, pairs, chars for lines naming more than max_names names."""
+    """line_id, doc, line_no, k, pairs, chars for lines naming more than max_names names."""
     k = F.size(F.array_distinct("names")).cast("bigint")
-    return (line_names_df.select("doc", "line_no", k.alias("k"), "chars")
+    return (line_names_df.select("line_id", "doc", "line_no", k.alias("k"), "chars")
             .where(F.col("k") > max_names)
-            .select("doc", "line_no", "k", (F.col("k") * (F.col("k") - 1)).alias("pairs"), "chars"))
+            .select("line_id", "doc", "line_no", "k", (F.col("k") * (F.col("k") - 1)).alias("pairs"), "chars"))
 
 
 def _prefix_layers(names: list[str]) -> list[list[str]]:
@@ -161,32 +170,42 @@ def _prefix_layers(names: list[str]) -> list[list[str]]:
     return [layers[d] for d in sorted(layers)]
 
 
-def occurring_names(novel: DataFrame, names: list[str]) -> DataFrame:
-    """name: dictionary names found as plain text in some line, overlaps included.
+def _occurrences(text, layers: list[list[str]], latin_guards: bool):
+    """Every place where a name occurs in text, as an array of names, nested and overlapping ones included.
 
-    Each prefix-free layer of the names is searched with a zero-width
-    pattern, which reports the one name of the layer starting at every
-    position, so nested and overlapping occurrences are all seen.
+    Each prefix-free layer is searched with a zero-width pattern, which reports
+    the one name of the layer that starts at a position.
     """
-    lines = typed_lines(novel).where(F.col("line").isNotNull()).select("line")
-    found = None
-    for layer in _prefix_layers([n for n in names if n]):
-        inner = dictionary_pattern(layer, latin_guards=False)
-        hits = F.regexp_extract_all(F.col("line"), F.lit("(?=(" + inner + "))"), 1)
-        part = lines.select(F.explode(hits).alias("name"))
-        found = part if found is None else found.unionByName(part)
-    return found.distinct()
-
-
-def unmatched_names(novel: DataFrame, dictionary: DataFrame, line_names_df: DataFrame,
-                    names: list[str]) -> DataFrame:
+    found = [F.regexp_extract_all(text, F.lit("(?=(" + dictionary_pattern(layer, latin_guards) + "))"), 1)
+             for layer in layers]
+    return F.concat(*found) if found else F.array().cast("array<string>")
+
+
+def unmatched_names(novel: DataFrame, dictionary: DataFrame, names: list[str]) -> DataFrame:
     """name, shadowed: dictionary names without a mention.
 
-    shadowed is true when the name still occurs as plain text somewhere, so
-    every occurrence sits inside a longer match or a Latin word.
+    shadowed is true when the name does occur as plain text, and each time
+    inside a longer match or a Latin word.  An occurrence that only overlaps a
+    match is not shadowed: a name then occurs more often in the lines (Latin words
+    aside) than inside the names matched there.
     """
-    seen = mentions(line_names_df).select("name").distinct()
-    missing = dictionary.select("name").join(seen, "name", "left_anti")
-    occurs = occurring_names(novel, names).withColumn("occurs", F.lit(True))
-    return (missing.join(occurs, "name", "left")
-            .select("name", F.coalesce(F.col("occurs"), F.lit(False)).alias("shadowed")))
+    layers = _prefix_layers([n for n in names if n])
+    line = F.col("line")
+
+    def marked(found, kind: str):
+        return F.transform(found, lambda n: F.struct(n.alias("name"), F.lit(kind).alias("kind")))
+
+    found = typed_lines(novel).where(line.isNotNull()).select(F.inline(F.concat(
+        marked(F.regexp_extract_all(line, F.lit(dictionary_pattern(names)), 0), "match"),
+        marked(_occurrences(line, layers, latin_guards=False), "text"),
+        marked(_occurrences(line, layers, latin_guards=True), "free"))))
+    counts = materialize(found.groupBy("name").agg(
+        *[F.count_if(F.col("kind") == k).alias(k) for k in ("match", "text", "free")]), "name_occurrences")
+    inside = (counts.where("match > 0")
+              .select("match", F.explode(_occurrences(F.col("name"), layers, latin_guards=True)).alias("name"))
+              .groupBy("name").agg(F.sum("match").alias("inside")))
+    zero = F.lit(0)
+    return (dictionary.select("name").join(counts, "name", "left").join(inside, "name", "left")
+            .where(F.coalesce("match", zero) == 0)
+            .select("name", ((F.coalesce("text", zero) > 0)
+                             & (F.coalesce("free", zero) <= F.coalesce("inside", zero))).alias("shadowed")))

@@ -14,7 +14,7 @@ both partially aggregated before their shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castgraph.functions.joins import BROADCAST_MAX_ROWS
@@ -98,6 +98,21 @@ def label_flips(history: DataFrame, last: int = ROUNDS) -> DataFrame:
                     (F.col("l0") == F.col("l2")).alias("back")))
 
 
+def label_changes(history: DataFrame) -> DataFrame:
+    """iteration, changed, back, labels for every round after the first state.
+
+    changed counts the names with another label than a round before, back those of
+    them that return to the label of two rounds before, labels the different labels.
+    """
+    rounds = Window.partitionBy("name").orderBy("iteration")
+    steps = history.select("iteration", "label", F.lag("label").over(rounds).alias("before"),
+                           F.lag("label", 2).over(rounds).alias("earlier"))
+    changed = F.col("label") != F.col("before")
+    return steps.where("iteration > 0").groupBy("iteration").agg(
+        F.count_if(changed).alias("changed"), F.count_if(changed & (F.col("label") == F.col("earlier"))).alias("back"),
+        F.countDistinct("label").alias("labels"))
+
+
 def community_sizes(comms: DataFrame) -> DataFrame:
     """size, communities, names: how many communities have each size."""
     return comms.groupBy("size").agg(F.count("*").alias("communities")).select(

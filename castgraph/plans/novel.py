@@ -17,17 +17,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castgraph.functions.joins import BROADCAST_MAX_ROWS, bounded_broadcast
+from castgraph.functions.text import LINE_DELIMITERS, NAME_LIST_DELIMITERS
 from castgraph.operators import cooc, dictionary as dic, extract, labels as lp, pagerank as pr
-from castgraph.operators import weights
+from castgraph.operators import segments, weights
 from castgraph.session import new_run_dir
 from castgraph.sources import tables, text_files as tf
 from castgraph.sources.rounds import RoundStore, materialize
+from castgraph.streaming import incremental
 
 
 class NovelGraph:
-    """Lazy stages of the novel job family over one folder of tables."""
+    """Lazy stages of the novel job family over one folder of tables.
 
-    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
+    With reused=True the names of each line and the pair counts are written
+    once, for jobs that need them more than once.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None, reused: bool = False):
+        self.reused = reused
         self.spark = spark
         self.data_dir = data_dir
         self.work_dir = work_dir or new_run_dir(spark, "novel")
@@ -55,11 +62,14 @@ class NovelGraph:
     # ---------------------------------------------------------- stage one
     @cached_property
     def line_names(self) -> DataFrame:
-        return extract.line_names(self.novel, self.names)
+        found = extract.line_names(self.novel, self.names)
+        return materialize(found, "line_names") if self.reused else found
 
     @cached_property
     def line_sets(self) -> DataFrame:
         """line_id, names: what the graph needs of stage one, read from two columns."""
+        if self.reused:
+            return self.line_names.select("line_id", "names")
         return extract.line_name_sets(self.novel, self.names)
 
     @cached_property
@@ -70,7 +80,8 @@ class NovelGraph:
     @cached_property
     def pairs(self) -> DataFrame:
         """src, dst, cnt: lines (distinct line_id) holding both names."""
-        return cooc.pair_counts(self.line_sets, "names")
+        counted = cooc.pair_counts(self.line_sets, "names")
+        return materialize(counted, "pairs") if self.reused else counted
 
     # ---------------------------------------------------------- stage three
     @cached_property
@@ -114,9 +125,7 @@ class NovelGraph:
     # ---------------------------------------------------------- whole chain
     def profile(self) -> DataFrame:
         """name, rank, label: one row per vertex."""
-        vertices = pr.vertices_of(self.edges)
-        return (vertices.join(self.ranks, "name", "left").join(self.labels, "name", "left")
-                .select("name", F.coalesce(F.col("rank"), F.lit(0.0)).alias("rank"), "label"))
+        return vertex_profile(self.edges, self.ranks, self.labels)
 
     def run_all(self) -> DataFrame:
         """Every stage with its text outputs, then the profile of the vertices."""
@@ -130,12 +139,20 @@ class NovelGraph:
         return self.profile()
 
 
+def vertex_profile(edges: DataFrame, ranks: DataFrame, labels: DataFrame) -> DataFrame:
+    """name, rank, label: one row per vertex of the edges."""
+    return (pr.vertices_of(edges).join(ranks, "name", "left").join(labels, "name", "left")
+            .select("name", F.coalesce(F.col("rank"), F.lit(0.0)).alias("rank"), "label"))
+
+
 # ====================================================================== jobs
 # Loading and the dictionary
 
 def doc_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed novel lines, one per line id; repeated deliveries are merged."""
-    return extract.doc_lines(tables.novel_lines(spark, data_dir))
+    """Typed novel lines, one per line id; repeated deliveries are merged and listed in a written report."""
+    repeats = materialize(extract.repeated_deliveries(tables.read_table(spark, data_dir, "novel_lines", "line_id")),
+                          "repeated_deliveries")
+    return extract.doc_lines(tables.read_table(spark, data_dir, "novel_lines"), repeats)
 
 
 def doc_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,8 +183,9 @@ def derived_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line ids delivered more than once and whether the copies are equal."""
-    novel = tables.novel_lines(spark, data_dir)
-    per_row = novel.groupBy(*novel.columns).agg(F.count("*").alias("n"))
+    novel = tables.read_table(spark, data_dir, "novel_lines")
+    repeated = novel.join(extract.repeated_deliveries(novel), "line_id", "left_semi")
+    per_row = repeated.groupBy(*novel.columns).agg(F.count("*").alias("n"))
     per_id = per_row.groupBy("line_id").agg(F.sum("n").alias("copies"), F.count("*").alias("variants"))
     return per_id.where(F.col("copies") > 1).select(
         "line_id", F.col("copies").cast("bigint"), (F.col("variants") == 1).alias("same"))
@@ -202,15 +220,36 @@ def name_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mention_extraction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one alone: name lists per line, written as one folder per document."""
-    g = NovelGraph(spark, data_dir)
+    g = NovelGraph(spark, data_dir, reused=True)
     lists = extract.name_lists(g.line_names)
-    tf.write_text(tf.name_lists_text(lists), g.out("name_lists"), partition_by="doc")
+    _write_name_lists(lists, g.out, LINE_DELIMITERS)
+    return lists
+
+
+def _write_name_lists(lists: DataFrame, out, refused: tuple[str, ...]) -> None:
+    """The lists as one text folder per document, and beside them the names that could not be written."""
+    tf.write_text(tf.name_lists_text(lists, refused), out("name_lists"), partition_by="doc")
+    tf.refused_names(lists, refused).write.parquet(out("refused_names"))
+
+
+def segmented_extraction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage one from a segmenter's terms: per line the terms that are names, written as name lists."""
+    g = NovelGraph(spark, data_dir)
+    lists = materialize(segments.term_name_lists(
+        tables.segmented_lines(spark, data_dir), g.novel, g.dictionary), "term_names")
+    _write_name_lists(lists, g.out, NAME_LIST_DELIMITERS)
     return lists
 
 
+def segmentation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per name, what the dictionary scan and the word segmenter each find and miss."""
+    g = NovelGraph(spark, data_dir)
+    return segments.compare_with_scan(tables.segmented_lines(spark, data_dir), g.novel, g.dictionary, g.names)
+
+
 def name_lists_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name lists as text lines, one folder per document."""
-    g = NovelGraph(spark, data_dir)
+    g = NovelGraph(spark, data_dir, reused=True)
     text = tf.name_lists_text(extract.name_lists(g.line_names))
     tf.write_text(text, g.out("name_lists"), partition_by="doc")
     return text
@@ -219,7 +258,7 @@ def name_lists_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_mode_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-word matches of dictionary names in spaced text."""
     g = NovelGraph(spark, data_dir)
-    return extract.token_mentions(g.novel, g.dictionary, len(g.names))
+    return extract.token_mentions(g.novel, g.dictionary, g.dictionary.count())
 
 
 def doc_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,12 +275,17 @@ def name_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dictionary names never mentioned, and whether they are shadowed."""
     g = NovelGraph(spark, data_dir)
-    return extract.unmatched_names(g.novel, g.dictionary, g.line_names, g.names)
+    return extract.unmatched_names(g.novel, g.dictionary, g.names)
 
 
 def crowded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines naming more than 50 different names."""
-    return extract.crowded_lines(NovelGraph(spark, data_dir).line_names, max_names=50)
+    return extract.crowded_lines(NovelGraph(spark, data_dir).line_names, max_names=50).drop("line_id")
+
+
+def lines_with_many_names(spark: SparkSession, data_dir: str, max_names: int = 10) -> DataFrame:
+    """Lines naming more than max_names different names, and what each adds to the pair counts."""
+    return extract.crowded_lines(NovelGraph(spark, data_dir).line_names, max_names)
 
 
 # Stage two
@@ -264,15 +308,16 @@ def strongest_partner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairs_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair counts as text lines 'src,dst<TAB>cnt'."""
-    g = NovelGraph(spark, data_dir)
+    g = NovelGraph(spark, data_dir, reused=True)
     text = tf.pairs_text(g.pairs)
     tf.write_text(text, g.out("pairs"))
     return text
 
 
 def pairs_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair counts written as text and parsed back."""
-    g = NovelGraph(spark, data_dir)
+    """Pair counts written as text and parsed back; pairs that cannot be written go to a report."""
+    g = NovelGraph(spark, data_dir, reused=True)
+    tf.refused_pairs(g.pairs).write.parquet(g.out("refused_pairs"))
     tf.write_text(tf.pairs_text(g.pairs), g.out("pairs"))
     back = spark.read.text(g.out("pairs")).withColumn("source_file", F.input_file_name())
     return tf.parse_pairs(back).select("src", "dst", "cnt")
@@ -382,7 +427,7 @@ def label_init(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The votes of the first label round."""
     g = NovelGraph(spark, data_dir)
-    return lp.label_votes(g.edges, lp.initial_labels(g.edges), small=True)
+    return lp.label_votes(g.edges, lp.initial_labels(g.edges), small=g.vertex_bound <= BROADCAST_MAX_ROWS)
 
 
 def label_step(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,6 +472,13 @@ def label_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     return lp.label_flips(g.label_store.history(), last=lp.ROUNDS)
 
 
+def label_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per label round, how many names changed their label and how many of them swapped back."""
+    g = NovelGraph(spark, data_dir)
+    g.labels
+    return lp.label_changes(g.label_store.history())
+
+
 def rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rank round, the summed and the largest change of any name's rank."""
     g = NovelGraph(spark, data_dir)
@@ -461,7 +513,7 @@ def community_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_graph_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how its mentioned names spread over the communities."""
-    g = NovelGraph(spark, data_dir)
+    g = NovelGraph(spark, data_dir, reused=True)
     per_name = g.mentions.groupBy("doc", "name").agg(F.count("*").alias("n"))
     labelled = per_name.join(bounded_broadcast(g.labels, g.vertex_bound), "name")
     return labelled.groupBy("doc", "label").agg(
@@ -470,7 +522,24 @@ def document_graph_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def character_graph_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain with every text output; one profile row per vertex."""
-    return NovelGraph(spark, data_dir).run_all()
+    return NovelGraph(spark, data_dir, reused=True).run_all()
+
+
+def novel_graphs_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A graph, ranks and communities for every document on its own: doc, name, rank, label.
+
+    Names carry their document in front, so the graphs of all documents are
+    separate parts of one graph and go through the rounds together.
+    """
+    g = NovelGraph(spark, data_dir)
+    keyed = g.line_names.select(
+        "line_id", F.transform("names", lambda n: F.concat(F.col("doc"), F.lit("\0"), n)).alias("names"))
+    edges = materialize(weights.edge_weights(cooc.pair_counts(keyed, "names")), "edges")
+    bound = pr.vertices_of(edges).count()
+    whole = vertex_profile(edges, pr.pagerank(edges, vertex_bound=bound), lp.label_propagation(edges, vertex_bound=bound))
+    doc = F.substring_index("name", "\0", 1)
+    return whole.select(doc.alias("doc"), *[
+        F.substr(F.col(c), F.length(doc) + 2).alias(c) if c != "rank" else F.col(c) for c in ("name", "rank", "label")])
 
 
 # Approximate reports
@@ -503,9 +572,18 @@ def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_counts_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair counts kept current by merging daily load batches into a stored table."""
-    from castgraph.streaming import incremental
+    return _daily_table(NovelGraph(spark, data_dir)).pairs()
+
+
+def _daily_table(g: NovelGraph) -> incremental.PairTable:
+    table = incremental.PairTable(g.spark, g.out("pair_table"))
+    incremental.merge_daily(tables.read_table(g.spark, g.data_dir, "novel_lines"), g.names, table)
+    return table
+
+
+def pair_counts_withdraw_novel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored pair counts after the largest document has been withdrawn from them."""
     g = NovelGraph(spark, data_dir)
-    table = incremental.PairTable(spark, g.out("pair_table"))
-    scanned = tables.read_table(spark, data_dir, "novel_lines",
-                                "line_id", "file_name", "line_no", "line", "loaded_at")
-    return incremental.merge_daily(scanned, g.names, table)
+    table = _daily_table(g)
+    table.withdraw(incremental.largest_document(g.novel))
+    return table.pairs()

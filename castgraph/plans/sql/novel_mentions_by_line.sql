@@ -44,5 +44,5 @@ chain(line_id, start, len, nxt, pos) AS (
     FROM chain c JOIN linked l ON l.line_id = c.line_id AND l.start = c.nxt
 )
 SELECT c.line_id, ln.doc, ln.line_no, CAST(c.pos AS INTEGER) AS pos,
-       substring(ln.line, c.start, c.len) AS name
+       substring(ln.line, c.start, c.len) AS name, c.start, c.len
 FROM chain c JOIN lines ln ON ln.line_id = c.line_id

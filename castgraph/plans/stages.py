@@ -14,7 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castgraph.operators import cooc, labels as lp, pagerank as pr, weights
+from castgraph.operators import components, cooc, labels as lp, pagerank as pr, weights
 from castgraph.session import new_run_dir
 from castgraph.sources import tables, text_files as tf
 from castgraph.sources.rounds import RoundStore, materialize
@@ -106,6 +106,11 @@ def adjacency_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return tf.parse_adjacency(lines)
 
 
+def connected_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separate parts of the graph in the adjacency files: each name with its part's smallest name and size."""
+    return components.connected_names(_adjacency_edges(spark, data_dir))
+
+
 def adjacency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacency lines whose form breaks what the rank and label jobs assume."""
     rows = tf.adjacency_rows(tables.adjacency_lines(spark, data_dir))

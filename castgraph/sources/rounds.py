@@ -47,4 +47,4 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     spark = df.sparkSession
     path = new_run_dir(spark, job)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

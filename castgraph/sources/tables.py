@@ -46,6 +46,11 @@ def name_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "name_dictionary", "entry_no", "name")
 
 
+def segmented_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """line_id, terms: the terms a word segmenter found in a line."""
+    return read_table(spark, data_dir, "segmented_lines", "line_id", "terms")
+
+
 def name_list_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """source_file, value: lines of the per-document name-list files."""
     return read_table(spark, data_dir, "name_list_lines", "source_file", "value")

@@ -72,10 +72,18 @@ def pair_rejects(lines: DataFrame) -> DataFrame:
     return f.where(F.col("reason").isNotNull()).select("source_file", "value", "reason")
 
 
+def _unwritable_pair() -> Column:
+    return holds_any(F.col("src"), PAIR_DELIMITERS) | holds_any(F.col("dst"), PAIR_DELIMITERS)
+
+
+def refused_pairs(pairs: DataFrame) -> DataFrame:
+    """src, dst, cnt, reason: the pairs that pairs_text leaves out."""
+    return pairs.where(_unwritable_pair()).select("src", "dst", "cnt", F.lit("delimiter_in_name").alias("reason"))
+
+
 def pairs_text(pairs: DataFrame) -> DataFrame:
     """src, dst, value = 'src,dst<TAB>cnt'; pairs with a delimiter in a name are refused."""
-    ok = ~(holds_any(F.col("src"), PAIR_DELIMITERS) | holds_any(F.col("dst"), PAIR_DELIMITERS))
-    return pairs.where(ok).select(
+    return pairs.where(~_unwritable_pair()).select(
         "src", "dst", F.concat(F.col("src"), F.lit(","), F.col("dst"), F.lit("\t"),
                                F.col("cnt").cast("string")).alias("value"))
 
@@ -160,13 +168,19 @@ def parse_name_lists(lines: DataFrame) -> DataFrame:
     return lines.select(doc.alias("doc"), names.alias("names"))
 
 
-def name_lists_text(name_lists: DataFrame) -> DataFrame:
+def refused_names(name_lists: DataFrame, refused: tuple[str, ...] = NAME_LIST_DELIMITERS) -> DataFrame:
+    """name, mentions: the names that name_lists_text leaves out."""
+    names = name_lists.select(F.explode(F.filter("names", lambda x: holds_any(x, refused))).alias("name"))
+    return names.groupBy("name").agg(F.count("*").alias("mentions"))
+
+
+def name_lists_text(name_lists: DataFrame, refused: tuple[str, ...] = NAME_LIST_DELIMITERS) -> DataFrame:
     """doc, line_no, value = names joined by one space plus a tab.
 
-    Names holding a space, tab or line break are refused: left out of the
-    written list.
+    Names holding a refused character are left out of the written list.  Lists
+    that are to be parsed again need the default; a space in a name splits it.
     """
-    kept = F.filter("names", lambda x: ~holds_any(x, NAME_LIST_DELIMITERS))
+    kept = F.filter("names", lambda x: ~holds_any(x, refused))
     return name_lists.select("doc", "line_no",
                              F.concat(F.array_join(kept, " "), F.lit("\t")).alias("value"))
 

@@ -172,7 +172,7 @@ def test_doc_keys(spark):
 def test_doc_lines_merge_copies_and_cut_final_cr(spark):
     novel = novel_frame(spark, [("x.txt", 1, "one\r"), ("x.txt", 2, None), ("x.txt", 3, "  ")])
     novel = novel.unionByName(novel)
-    got = sorted((r.line_id, r.line) for r in extract.doc_lines(novel).collect())
+    got = sorted((r.line_id, r.line) for r in extract.doc_lines(novel, extract.repeated_deliveries(novel)).collect())
     assert got == [(0, "one"), (2, "  ")]
 
 

@@ -6,6 +6,8 @@ import datetime
 import os
 import tempfile
 
+import pytest
+
 from castgraph.operators import cooc, extract
 from castgraph.streaming import incremental
 
@@ -52,6 +54,53 @@ def test_reapplied_batch_changes_nothing(spark):
     assert counts(table.pairs()) == once
 
 
+def test_reopened_table_goes_on(spark):
+    novel = frame(spark, ROWS)
+    root = os.path.join(tempfile.mkdtemp(), "t")
+    first, second = DAY1.date(), DAY2.date()
+    incremental.PairTable(spark, root).apply(incremental.day_batch(novel, first), NAMES, first, first)
+    again = incremental.PairTable(spark, root)
+    assert again.version == 1
+    again.apply(incremental.day_batch(novel, second), NAMES, second, second)
+    whole = cooc.pair_counts(extract.line_names(novel, NAMES), "names")
+    assert counts(incremental.PairTable(spark, root).pairs()) == counts(whole)
+
+
+def test_batch_that_broke_off_can_be_applied_again(spark, monkeypatch):
+    novel = frame(spark, ROWS)
+    root = os.path.join(tempfile.mkdtemp(), "t")
+
+    def broken(*_):
+        raise RuntimeError("stopped between the two writes")
+
+    with monkeypatch.context() as m:
+        m.setattr(incremental.cooc, "pair_counts", broken)
+        with pytest.raises(RuntimeError):
+            incremental.PairTable(spark, root).apply(novel, NAMES, DAY1.date(), DAY2.date())
+    table = incremental.PairTable(spark, root)
+    assert table.version == 0 and table.applied().count() == 0
+    table.apply(novel, NAMES, DAY1.date(), DAY2.date())
+    assert counts(table.pairs()) == counts(cooc.pair_counts(extract.line_names(novel, NAMES), "names"))
+
+
+def test_folded_versions_give_the_same_counts(spark, monkeypatch):
+    monkeypatch.setattr(incremental, "FOLD", 1)
+    novel = frame(spark, ROWS)
+    merged = incremental.merge_daily(novel, NAMES, incremental.PairTable(spark, os.path.join(tempfile.mkdtemp(), "t")))
+    assert counts(merged) == counts(cooc.pair_counts(extract.line_names(novel, NAMES), "names"))
+
+
+def test_withdrawn_document_leaves_and_comes_back(spark):
+    novel = frame(spark, ROWS)
+    table = incremental.PairTable(spark, os.path.join(tempfile.mkdtemp(), "t"))
+    before = counts(incremental.merge_daily(novel, NAMES, table))
+    assert incremental.largest_document(novel) == "a"
+    for _ in range(2):
+        table.withdraw("a")
+        assert counts(table.pairs()) == [("Bo", "Cy", 1), ("Cy", "Bo", 1)]
+    assert counts(incremental.merge_daily(novel, NAMES, table)) == before
+
+
 def test_one_batch_for_both_days_gives_the_same_table(spark):
     novel = frame(spark, ROWS)
     daily = incremental.merge_daily(
