@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.llm import golay
-from castgraph.llm.components import component_roots
+from castgraph.operators.components import component_roots
 from castgraph.llm.rows import stored
 from castgraph.llm.words import map_texts
 
