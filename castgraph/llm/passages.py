@@ -27,7 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castgraph.llm.rows import POSITION, positioned, stored
+from castgraph.llm.rows import POSITION, positioned
 from castgraph.llm.words import map_texts
 from castgraph.session import ship_package
 
@@ -285,12 +285,12 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> Dat
     shared = (texts.mapInArrow(_anchors(n_buckets), packed).groupBy("bucket")
               .applyInArrow(_shared, f"{places}, starts array<bigint>")
               .groupBy(*POSITION).agg(F.flatten(F.collect_list("starts")).alias("starts")))
-    packed_texts = map_texts(placed, [*POSITION, "doc_id"], "raw binary", _compressed)
+    # Used twice in one plan, so the texts are shuffled once.
+    packed_texts = map_texts(placed, list(dict.fromkeys([*carry, "doc_id", *POSITION])), "raw binary", _compressed)
     marked = (packed_texts.join(shared, list(POSITION)).select(*POSITION, "doc_id", "raw", "starts")
               .mapInArrow(_passages(4 * n_buckets), packed).groupBy("bucket")
               .applyInArrow(_marked, f"{places}, ranges array<bigint>")
               .groupBy(*POSITION).agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
-    marked = stored(marked, "repeated_passages")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -310,7 +310,7 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> Dat
                 names=[*carry, "n_bytes", "n_removed", "n_spans", "kept"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*carry).schema.fields)
-    whole = map_texts(placed, [*carry, *POSITION], "raw binary", _compressed).join(marked, list(POSITION), "left")
+    whole = packed_texts.join(marked, list(POSITION), "left")
     ranges = F.coalesce("ranges", F.array().cast("array<bigint>"))
     return whole.select(*carry, "raw", ranges).mapInArrow(
         finish, f"{fields}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
