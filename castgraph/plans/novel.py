@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from castgraph.functions.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 from castgraph.functions.text import LINE_DELIMITERS, NAME_LIST_DELIMITERS
 from castgraph.operators import cooc, dictionary as dic, extract, labels as lp, pagerank as pr
-from castgraph.operators import segments, weights
+from castgraph.operators import segments, spellings, weights
 from castgraph.session import new_run_dir
 from castgraph.sources import tables, text_files as tf
 from castgraph.sources.rounds import RoundStore, materialize
@@ -278,6 +278,12 @@ def unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.unmatched_names(g.novel, g.dictionary, g.names)
 
 
+def missed_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that differ from a dictionary name only in case or Unicode form, with their uses."""
+    g = NovelGraph(spark, data_dir)
+    return spellings.missed_spellings(g.novel, g.dictionary)
+
+
 def crowded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines naming more than 50 different names."""
     return extract.crowded_lines(NovelGraph(spark, data_dir).line_names, max_names=50).drop("line_id")

@@ -9,7 +9,7 @@ import random
 import pytest
 
 from castgraph.functions.matching import is_latin_letter, scan_leftmost_longest
-from castgraph.operators import components, extract, labels, segments
+from castgraph.operators import components, extract, labels, segments, spellings
 from castgraph.plans import novel as jobs
 from castgraph.sources import text_files as tf
 
@@ -88,6 +88,13 @@ def test_extraction_writes_names_with_spaces(spark, tmp_path):
     assert rows(spark.read.parquet(found.out("refused_names"))) == [("A\tB", 1)]
 
 
+def test_spellings_that_exact_matching_misses(spark):
+    novel = lines(spark, "ANA, ana and Ana; ANA", "Re\u0301a Anas", "ANA", None)
+    found = spellings.missed_spellings(novel.union(novel), names(spark, "Ana", "R\u00e9a", "AnA"))
+    assert rows(found) == [("AnA", "ANA", 3, 2), ("AnA", "ana", 1, 1), ("Ana", "ANA", 3, 2), ("Ana", "ana", 1, 1),
+                           ("R\u00e9a", "Re\u0301a", 1, 1)]
+
+
 def test_parts_of_a_graph(spark):
     edges = spark.createDataFrame([("d", "c"), ("c", "b"), ("x", "x"), ("y", "z"), ("b", "d")], "src string, dst string")
     assert rows(components.connected_names(edges)) == [
