@@ -15,6 +15,8 @@ PAIR_DELIMITERS = (",", "\t")
 ADJACENCY_DELIMITERS = (",", "|", "\t")
 NAME_LIST_DELIMITERS = (" ", "\t", "\n", "\r")
 LINE_DELIMITERS = ("\t", "\n", "\r")
+# What a name may not hold to pass through all files of the chain.
+FILE_DELIMITERS = (",", "|", *map(chr, range(0x21)))
 
 # Leading or trailing characters at or below U+0020 are cut from names.
 _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.functions.joins import bounded_broadcast
+from castgraph.sources.rounds import materialize
 
 
 def item_sets(df: DataFrame, items: str | Column) -> DataFrame:
@@ -60,7 +61,7 @@ def _block_pairs(rows: DataFrame, group_col: str, item_col: str, block: int) ->
     group is made in exactly one block, and no task holds more than two
     chunks, however large the group.
     """
-    # k: rows given for the group, at least its number of distinct items.
+    # k: the group's number of distinct items.
     chunks = F.ceil(F.col("k") / F.lit(block)).cast("int")
     keyed = rows.select(group_col, item_col,
                         F.pmod(F.xxhash64(item_col), chunks).cast("int").alias("c"),
@@ -87,7 +88,7 @@ def group_pair_counts(df: DataFrame, group_col: str, item_col: str,
                       block: int = BLOCK_ITEMS) -> DataFrame:
     """src, dst, cnt: for (group, item) rows, the groups holding both items of each ordered pair.
 
-    Distinct (group, item) rows are formed with partial aggregation.  Groups
+    Distinct (group, item) rows are formed once, with partial aggregation.  Groups
     of at most block items are gathered into arrays and merged by equal item
     set; larger groups are counted block by block, so no group is ever
     gathered whole into one task.  The large groups are found first: there
@@ -96,10 +97,8 @@ def group_pair_counts(df: DataFrame, group_col: str, item_col: str,
     """
     given = df.select(group_col, item_col).where(
         F.col(group_col).isNotNull() & F.col(item_col).isNotNull())
-    rows = given.distinct()
-    # A group's row count bounds its distinct items from above; the block
-    # path is exact for a group of any size, so the bound is enough here.
-    large = given.groupBy(group_col).agg(F.count("*").alias("k")).where(F.col("k") > block)
+    rows = materialize(given.distinct(), "group_items")
+    large = rows.groupBy(group_col).agg(F.count("*").alias("k")).where(F.col("k") > block)
     n_large = large.count()
     if n_large == 0:
         small_rows, large_pairs = rows, None

@@ -59,17 +59,20 @@ def label_propagation(edges: DataFrame, rounds: int = ROUNDS, store: RoundStore
     """name, label after the given round; every round is kept in the store.
 
     edges: src, dst, w5, read from a written table.  start / start_round
-    resume a saved state.
+    resume a saved state given by the caller; without
+    them the rounds go on from the last complete one in the store, if it has any.
     """
     spark = edges.sparkSession
     store = store or RoundStore(spark, job="label")
     small = vertex_bound is not None and vertex_bound <= BROADCAST_MAX_ROWS
     e, hot = prepare_edges(edges.select("src", "dst", "w5"), small, "dst", "src")
-    if start is None:
-        state = store.save(initial_labels(e), 0)
-        start_round = 0
-    else:
+    saved = store.last_round(rounds)
+    if start is not None:
         state = store.save(start.select("name", "label"), start_round)
+    elif saved is not None:
+        state, start_round = store.load(saved), saved
+    else:
+        state, start_round = store.save(initial_labels(e), 0), 0
     for t in range(start_round + 1, rounds + 1):
         state = store.save(label_step(e, state, small, hot), t)
     e.unpersist()

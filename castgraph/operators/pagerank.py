@@ -81,18 +81,21 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float | None = Non
     """name, rank after the given round; every round is kept in the store.
 
     edges: src, dst, weight, read from a written table.  start / start_round
-    resume a saved state instead of beginning at round 0.
+    resume a saved state instead of beginning at round 0 given by the caller; without
+    them the rounds go on from the last complete one in the store, if it has any.
     """
     spark = edges.sparkSession
     store = store or RoundStore(spark, job="rank")
     small = vertex_bound is not None and vertex_bound <= BROADCAST_MAX_ROWS
     e, hot = prepare_edges(edges.select("src", "dst", "weight"), small, "src", "dst")
     vertices = vertices_of(e).cache()
-    if start is None:
-        state = store.save(initial_ranks(e), 0)
-        start_round = 0
-    else:
+    saved = store.last_round(rounds)
+    if start is not None:
         state = store.save(start.select("name", "rank"), start_round)
+    elif saved is not None:
+        state, start_round = store.load(saved), saved
+    else:
+        state, start_round = store.save(initial_ranks(e), 0), 0
     for t in range(start_round + 1, rounds + 1):
         state = store.save(rank_step(e, state, vertices, small, damping, hot), t)
     e.unpersist()

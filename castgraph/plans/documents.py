@@ -53,8 +53,7 @@ class DocumentGraph:
 
     def line_sets(self) -> DataFrame:
         """doc_id, line_no, names: the distinct list words of each line."""
-        listed = F.array(*[F.lit(w) for w in self.words]) if self.words else F.array().cast("array<string>")
-        found = F.array_intersect(dic.letter_words(F.col("line")), listed)
+        found = F.array_distinct(F.filter(dic.letter_words(F.col("line")), lambda w: w.isin(self.words)))
         return (document_lines(self.docs)
                 .select("doc_id", "line_no", once(found).alias("names"))
                 .where(F.size("names") > 0))

@@ -304,7 +304,8 @@ def cooc_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def cooc_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents shared by every ordered pair of different names."""
     g = NovelGraph(spark, data_dir)
-    return cooc.group_pair_counts(g.mentions, "doc", "name")
+    found = extract.line_matches(g.novel, g.names).select("doc", F.explode(F.array_distinct("names")).alias("name"))
+    return cooc.group_pair_counts(found, "doc", "name")
 
 
 def strongest_partner(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ read back differently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castgraph.functions.text import (ADJACENCY_DELIMITERS, NAME_LIST_DELIMITERS,
@@ -33,6 +33,31 @@ def _tabs(value: Column) -> Column:
     return F.length(value) - F.length(F.regexp_replace(value, "\t", ""))
 
 
+# --------------------------------------------------------------------- inputs
+
+def lines_of(spark: SparkSession, folder: str) -> DataFrame:
+    """source_file, value: every line of the text files in a folder and the folders below it."""
+    return (spark.read.option("recursiveFileLookup", True).text(folder)
+            .select(F.col("_metadata.file_path").alias("source_file"), "value"))
+
+
+def novel_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """line_id, file_name, line_no, line, loaded_at: the lines of a folder of novels.
+
+    A novel is a text file, or a folder file_name=<novel> of several.  Lines end at
+    a line feed, a carriage return or both.  line_no grows inside a file but is not
+    consecutive, since large files are read in parts.
+    """
+    lines = spark.read.text(folder)
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    if "file_name" in lines.columns:
+        lines = spark.read.schema("value string, file_name string").text(folder)
+        name = F.col("file_name")
+    number = F.monotonically_increasing_id()
+    return lines.select(number.alias("line_id"), name.alias("file_name"), number.alias("line_no"),
+                        F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("loaded_at"))
+
+
 # ---------------------------------------------------------------- pair counts
 
 def _pair_fields(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Structured Streaming jobs over novel lines arriving in load order.
 
 The source is a folder of parquet files with the novel line schema, read
-with ``readStream``.  Every line id counts once, at its first delivery: the
+with ``readStream``.  The names are found first, in the tasks that read the text;
+only lines with a name go on.  Every line id counts once, at its first delivery: the
 stream is de-duplicated on ``line_id`` with Spark's stateful
 ``dropDuplicates``; the state lives in the query's checkpoint, so a copy
 delivered after a restart is still dropped.
@@ -33,33 +34,33 @@ NOVEL_LINE_SCHEMA = T.StructType([
 ])
 
 
-def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Novel lines of source_dir as a stream, first deliveries only."""
+def line_stream(spark: SparkSession, source_dir: str, names: list[str], files_per_batch: int = 1) -> DataFrame:
+    """The names of each line of source_dir that has any, as a stream of first deliveries."""
     stream = (spark.readStream.schema(NOVEL_LINE_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
-    return stream.dropDuplicates(["line_id"])
+    return extract.line_matches(stream, names).dropDuplicates(["line_id"])
 
 
 def _batch_path(table_dir: str, batch_id: int) -> str:
     return posixpath.join(table_dir, f"batch={batch_id}")
 
 
-def pair_partials(lines: DataFrame, names: list[str]) -> DataFrame:
+def pair_partials(lines: DataFrame) -> DataFrame:
     """src, dst, cnt of one batch of first-delivered lines."""
-    return cooc.pair_counts(extract.line_names(lines, names), "names")
+    return cooc.pair_counts(lines, "names")
 
 
-def hourly_partials(lines: DataFrame, names: list[str]) -> DataFrame:
+def hourly_partials(lines: DataFrame) -> DataFrame:
     """hour, name, mentions of one batch of first-delivered lines."""
-    m = extract.mentions(extract.line_names(lines, names))
+    m = extract.mentions(lines)
     return m.groupBy(utc_hour(F.col("loaded_at")).alias("hour"), "name").agg(
         F.count("*").alias("mentions"))
 
 
-def first_day_partials(lines: DataFrame, names: list[str]) -> DataFrame:
+def first_day_partials(lines: DataFrame) -> DataFrame:
     """src, dst, day, lines: lines of each load day holding both names."""
-    ln = extract.line_names(lines, names).withColumn("day", utc_day(F.col("loaded_at")))
+    ln = lines.withColumn("day", utc_day(F.col("loaded_at")))
     sets = (ln.select("day", F.array_sort(F.array_distinct("names")).alias("items"))
             .where(F.size("items") >= 2))
     firsts = sets.select("day", "items", F.posexplode("items").alias("i", "a"))
@@ -80,9 +81,9 @@ def run_stream(spark: SparkSession, source_dir: str, names: list[str], table_dir
     build = PARTIALS[kind]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        build(batch, names).write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
+        build(batch).write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
 
-    query = (line_stream(spark, source_dir, files_per_batch).writeStream
+    query = (line_stream(spark, source_dir, names, files_per_batch).writeStream
              .foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
