@@ -14,7 +14,10 @@ is split so that every task orders only suffixes that can meet:
 4. The marked bytes are cut out of the documents.
 
 What many documents share is settled inside each batch where possible: of equal
-runs only those of the batch's first document are sent on.
+runs only those of the batch's first document are sent on.  An anchor may still
+have more runs than a task can sort, as a common phrase has in different
+surroundings.  The passages of such heavy anchors are brought together by their own
+hash instead.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +39,8 @@ LENGTH, ANCHOR = 50, 20
 PIECES = LENGTH - ANCHOR + 1
 BUCKET_BYTES = 32 << 20
 CHUNK = 1 << 22
+# An anchor with so many runs is heavy; they are counted in one of SAMPLED pieces of PIECE bytes.
+HEAVY_RUNS, SAMPLED, PIECE = 50_000, 64, 4096
 FACTOR, MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 PLACE = np.uint64((1 << 24) - 1)
 LAST = np.iinfo(np.int64).max
@@ -155,8 +161,33 @@ def _shared(group: pa.Table) -> pa.Table:
     return _per_document(file[use], row[use], start[use][:, None], "starts")
 
 
-def _passages(n_buckets: int):
-    """Step 3, sending: the bytes of runs with shared anchors; runs settled here carry no bytes."""
+def _heavy_anchors(texts: DataFrame) -> np.ndarray:
+    """The anchors that have about HEAVY_RUNS runs or more.
+
+    They are estimated, which is enough: the list decides where passages meet, not
+    which of them are repeated.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [runs(t)[:, 0] for t in batch.column(0).to_pylist()]
+            key, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
+
+    starts = F.filter(F.sequence(F.lit(0), F.octet_length("raw"), F.lit(PIECE)),
+                      lambda at: F.pmod(F.xxhash64(*POSITION, at), F.lit(SAMPLED)) == 0)
+    pieces = F.transform(starts, lambda at: F.substring("raw", at + 1, F.lit(PIECE + LENGTH - 1)))
+    heavy = (texts.select(F.explode(pieces)).mapInArrow(count, "key bigint, n bigint")
+             .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= HEAVY_RUNS / SAMPLED))
+    return np.array([r["key"] for r in heavy.select("key").collect()], np.int64).view(np.uint64)
+
+
+def _passages(n_buckets: int, heavy: np.ndarray):
+    """Step 3, sending: the bytes of runs with shared anchors.
+
+    The size sent with a run is its number of passages, negative if it is settled
+    here, or 0 for one passage of a heavy anchor.  Only the first kind has bytes;
+    the last has the two halves of its hash as key and content.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             file, row, doc = _order(batch)
@@ -172,14 +203,19 @@ def _passages(n_buckets: int):
             first = np.repeat(doc[owner[order[begin]]], np.diff(np.append(begin, len(order))))
             settled = np.zeros(len(order), bool)
             settled[order] = doc[owner[order]] > first
-            bucket = np.where(settled, start + row[owner], (key % np.uint64(n_buckets)).astype(np.int64)) % n_buckets
+            size = np.where(settled, -n, n)
+            single = ~settled & np.isin(key, heavy)
+            if single.any():
+                parts = _single_passages(texts, doc, owner[single], start[single], n[single])
+                key, content, owner, start, size = (
+                    np.concatenate([a[~single], b]) for a, b in zip((key, content, owner, start, size), parts))
+            bucket = np.where(size < 0, start + row[owner], (key % np.uint64(n_buckets)).astype(np.int64)) % n_buckets
             rows = []
             for b, i in _by_bucket(bucket):
-                cut = b"".join([texts[o][s:s + m + LENGTH - 1] for o, s, m, done in
-                                zip(owner[i].tolist(), start[i].tolist(), n[i].tolist(), settled[i].tolist())
-                                if not done])
+                cut = b"".join([texts[o][s:s + m + LENGTH - 1] for o, s, m in
+                                zip(owner[i].tolist(), start[i].tolist(), size[i].tolist()) if m > 0])
                 rows.append((b, _pack(key[i], content[i], file[owner[i]], row[owner[i]], doc[owner[i]], start[i],
-                                      np.where(settled[i], -n[i], n[i]).astype(np.int8), cut)))
+                                      size[i].astype(np.int8), cut)))
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()),
                                               pa.array([r[1] for r in rows], pa.binary())], names=["bucket", "packed"])
     return run
@@ -203,28 +239,39 @@ def repeated(suffixes: list[np.ndarray], docs: np.ndarray) -> np.ndarray:
     return out
 
 
-def _later(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Whether a smaller document has the same key."""
-    return repeated([keys], docs)
-
-
 def _pieces(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers from each start on, as many as its size."""
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+def _single_passages(texts: list[bytes], doc: np.ndarray, owner: np.ndarray, start: np.ndarray,
+                     n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Key, content, owner, start and size of the runs' passages, each on its own.
+
+    Those that an earlier document of the batch has are settled; neighbours among them stay together.
+    """
+    run, place = np.repeat(np.arange(len(n)), n), _pieces(start, n)
+    owner = owner[run]
+    digests = b"".join([xxhash.xxh3_128_digest(texts[o][s:s + LENGTH]) for o, s in zip(owner.tolist(), place.tolist())])
+    key, content = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+    settled = repeated([key, content], doc[owner])
+    first = np.nonzero(np.append(True, (np.diff(run) != 0) | ~(settled[1:] & settled[:-1])))[0]
+    size = np.where(settled[first], -np.diff(np.append(first, len(run))), 0)
+    return key[first], content[first], owner[first], place[first], size
+
+
 def _marked(group: pa.Table) -> pa.Table:
     """Step 3, sorting: the byte ranges that repeat earlier documents, a row per document."""
     key, content, file, row, doc, start, n, text = _unpack(
         group["packed"], np.uint64, np.uint64, np.int64, np.int64, np.int64, np.int64, np.int8, np.uint8)
     n = n.astype(np.int64)
-    settled = n < 0
-    length = np.where(settled, 0, n + LENGTH - 1)
-    at, n = np.cumsum(length) - length, np.abs(n)
-    # Runs that an earlier document has as a whole need no sorting.
-    waiting = np.nonzero(~settled)[0]
-    settled[waiting[_later(content[waiting], doc[waiting])]] = True
+    settled, single = n < 0, n == 0
+    length = np.where(n > 0, n + LENGTH - 1, 0)
+    at, n = np.cumsum(length) - length, np.maximum(np.abs(n), 1)
+    # Runs that an earlier document has as a whole need no sorting, nor do single passages.
     waiting = np.nonzero(~settled)[0]
+    settled[waiting[repeated([key[waiting], content[waiting]], doc[waiting])]] = True
+    waiting = np.nonzero(~settled & ~single)[0]
     waiting = waiting[_several(key[waiting], doc[waiting])]
     n_open, length = n[waiting], length[waiting]
     word, size = text[_pieces(at[waiting], length)].astype(np.uint64), 1
@@ -288,7 +335,7 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> Dat
     # Used twice in one plan, so the texts are shuffled once.
     packed_texts = map_texts(placed, list(dict.fromkeys([*carry, "doc_id", *POSITION])), "raw binary", _compressed)
     marked = (packed_texts.join(shared, list(POSITION)).select(*POSITION, "doc_id", "raw", "starts")
-              .mapInArrow(_passages(4 * n_buckets), packed).groupBy("bucket")
+              .mapInArrow(_passages(4 * n_buckets, _heavy_anchors(texts)), packed).groupBy("bucket")
               .applyInArrow(_marked, f"{places}, ranges array<bigint>")
               .groupBy(*POSITION).agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
 
