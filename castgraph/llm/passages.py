@@ -104,8 +104,8 @@ def _compressed(texts: list[bytes]) -> dict[str, pa.Array]:
     return {"raw": pa.array([packer.compress(t) for t in texts], pa.binary())}
 
 
-def _several(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Whether each key comes with more than one document."""
+def _several(keys: np.ndarray, docs: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
+    """Whether each key comes with more than one document, or with a row for which that is known."""
     out = np.zeros(len(keys), bool)
     if not len(keys):
         return out
@@ -113,7 +113,10 @@ def _several(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     k, d = keys[order], docs[order]
     begin = np.nonzero(np.append(True, k[1:] != k[:-1]))[0]
     end = np.append(begin[1:], len(k))
-    out[order] = np.repeat(d[begin] != d[end - 1], end - begin)
+    several = d[begin] != d[end - 1]
+    if known is not None:
+        several |= np.logical_or.reduceat(known[order], begin)
+    out[order] = np.repeat(several, end - begin)
     return out
 
 
@@ -157,7 +160,7 @@ def _shared(group: pa.Table) -> pa.Table:
                                                  np.int64, np.uint8)
     with_anchor = mark >= 2
     use = mark % 2 == 1
-    use[with_anchor] |= _several(short[with_anchor], doc[with_anchor])
+    use[with_anchor] = _several(short[with_anchor], doc[with_anchor], use[with_anchor])
     return _per_document(file[use], row[use], start[use][:, None], "starts")
 
 

@@ -47,3 +47,16 @@ def test_heavy_anchors_change_no_result(spark, monkeypatch):
     assert len(passages._heavy_anchors(raw))
     assert sorted(map(tuple, passages.remove_repeats(docs).collect())) == light
     assert sum(r[2] > 0 for r in light) >= 149
+
+
+def test_repeated_ids_do_not_hide_an_earlier_document(spark):
+    text = texts_with("", 1)[0]
+    docs = spark.createDataFrame([(7, text), (1, text), (7, text), (7, text)], "doc_id bigint, text string").coalesce(1)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 2)
+    try:
+        found = passages.remove_repeats(docs).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted((r["doc_id"], r["n_removed"]) for r in found) == [(1, 0)] + [(7, len(text))] * 3
