@@ -5,7 +5,10 @@ other, and the longer has at least LEAST_WORDS words.  Leaving out one word of a
 line in every way gives its variants.  Lines that differ in a changed word share
 the variant without it, made at the same place; a line with one word more has the
 shorter line among its variants.  So near lines meet where variants are equal, and
-there each line need only be compared with the earliest.
+there each line need only be compared with the earliest.  Lines made from one
+template may all share a variant; of those that lack the same word only the
+earliest of each batch is sent to where variants meet, and the others are paired
+with it at once.
 
 Equal lines are merged first, and most others need no variants: near lines agree in
 the words of their first half or of their second, so lines whose halves nobody
@@ -30,7 +33,7 @@ LEAST_WORDS = 5
 GROUP_VARIANTS = 1_000_000
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = np.uint64(pow(FACTOR, -1, 1 << 64))
-WHOLE = 0
+WHOLE, PAIRED = 0, -1
 LAST = np.iinfo(np.int64).max
 
 _LINES = "lines array<struct<line_no: int, line: bigint, halves: array<bigint>>>"
@@ -78,12 +81,50 @@ def is_near(one: str, other: str) -> bool:
     return a[same + (len(a) == len(b)):] == b[same + 1:]
 
 
+def _ages(doc: np.ndarray, line_no: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """The place of each line in the order of all, the earliest first."""
+    age = np.zeros(len(line), np.int64)
+    age[np.lexsort([line, line_no, doc])] = np.arange(len(line))
+    return age
+
+
+def _spread(n_groups: int):
+    """The variants of lines, by group.
+
+    A line that shares a variant and place with an earlier one of its batch is
+    PAIRED with that: the row has the earlier line as variant, and any group will do.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc = batch.column(0).fill_null(LAST).to_numpy()
+            line_no, line = (batch.column(i).to_numpy() for i in (1, 2))
+            made = [variants(t.encode().split()) for t in batch.column(3).to_pylist()]
+            if not made:
+                continue
+            owner = np.repeat(np.arange(len(made)), [len(v) for v, _ in made])
+            variant, place = (np.concatenate(x) for x in zip(*made))
+            order = np.lexsort([_ages(doc, line_no, line)[owner], place, variant])
+            begin = np.nonzero(np.append(True, (np.diff(variant[order]) != 0) | (np.diff(place[order]) != 0)))[0]
+            first = np.zeros(len(order), np.int64)
+            first[order] = np.repeat(order[begin], np.diff(np.append(begin, len(order))))
+            paired = first != np.arange(len(order))
+            columns = {"group": np.where(paired, line[owner], variant) % n_groups,
+                       "variant": np.where(paired, line[owner[first]], variant),
+                       "place": np.where(paired, PAIRED, place).astype(np.int32),
+                       "doc_id": doc[owner], "line_no": line_no[owner].astype(np.int32), "line": line[owner]}
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
+    return run
+
+
 def _earliest(group: pa.Table) -> pa.Table:
     """For each line the earliest lines that share a variant with it in the right way."""
-    variant, place, line = (group[c].to_numpy() for c in ("variant", "place", "line"))
-    age = np.zeros(len(line), np.int64)
-    age[np.lexsort([line, group["line_no"].to_numpy(), group["doc_id"].fill_null(LAST).to_numpy()])] = np.arange(len(line))
-    found = []
+    variant, place, line, doc, line_no = (
+        group[c].to_numpy() for c in ("variant", "place", "line", "doc_id", "line_no"))
+    paired = place == PAIRED
+    pairs = line[paired], variant[paired]
+    variant, place, line, doc, line_no = (c[~paired] for c in (variant, place, line, doc, line_no))
+    age = _ages(doc, line_no, line)
+    found = [pairs]
     # Lines with the same word left out, and the shortened lines with those that are whole.
     for keys in ([variant, place], [variant]):
         order = np.lexsort([age, *keys])
@@ -137,14 +178,10 @@ def repeated_lines(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> Dat
                    .select("doc_id", "wanted", once(lines).alias("all_lines")).select("doc_id", F.inline(picked))
                    .withColumn("text", F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))), "open_lines")
 
-    def spread(raw: list[bytes]) -> dict[str, pa.Array]:
-        rows = [[{"variant": v, "place": p} for v, p in zip(*(x.tolist() for x in variants(t.split())))] for t in raw]
-        return {"variants": pa.array(rows, pa.list_(pa.struct([("variant", pa.int64()), ("place", pa.int32())])))}
-
     n_groups = 8 + (texts.agg(F.sum(F.char_length("text"))).first()[0] or 0) // (6 * GROUP_VARIANTS)
-    met = (map_texts(texts, ["doc_id", "line_no", "line"], "variants array<struct<variant: bigint, place: int>>", spread)
-           .select("doc_id", "line_no", "line", F.inline("variants"))
-           .groupBy(F.pmod("variant", F.lit(n_groups))).applyInArrow(_earliest, "line bigint, earlier bigint").distinct())
+    spread = "group bigint, variant bigint, place int, doc_id bigint, line_no int, line bigint"
+    met = (texts.select("doc_id", "line_no", "line", "text").mapInArrow(_spread(n_groups), spread)
+           .groupBy("group").applyInArrow(_earliest, "line bigint, earlier bigint").distinct())
     pairs = (met.join(texts.select("line", F.col("text").alias("one")), "line")
              .join(texts.select(F.col("line").alias("earlier"), F.col("text").alias("other")), "earlier"))
     near = pairs.select("line", F.struct("one", "other").alias("texts")).mapInArrow(_checked, "line bigint").distinct()
