@@ -1,4 +1,4 @@
-"""Removal of passages that an earlier document already has, by suffix order.
+"""Removal of passages that an earlier document already has, by sorted passages.
 
 A passage is LENGTH bytes.  Sorting all suffixes of the corpus would put equal
 passages side by side; a passage then repeats an earlier one if a smaller document
