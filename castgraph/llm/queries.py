@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castgraph.llm import bpe, exact_dedup, knn, language_id, line_dedup, mixing, passages, pii, simhash, toxicity
+from castgraph.llm import (bpe, centroids, exact_dedup, knn, language_id, licenses, line_dedup, mixing, passages, phrases,
+                           pii, simhash, toxicity)
 from castgraph.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -90,13 +91,18 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.transform("spans", lambda s: s["score"]).alias("scores"))
 
 
-def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 vectors with the largest inner product for every twentieth vector, in steps of 1/64."""
+def _whole_vectors(spark: SparkSession, data_dir: str, steps: int) -> DataFrame:
+    """vec_id and v, the finite vectors with their components in steps of 1/steps, rounded down."""
     rows = read_table(spark, data_dir, "embeddings", "vec_id", "embedding")
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
-    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
-    points = rows.where(F.col("embedding").isNotNull() & finite).select(
-        F.col("vec_id").alias("id"), steps.alias("v"), (F.col("vec_id") % 20 == 0).alias("is_query"))
+    return rows.where(F.col("embedding").isNotNull() & finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * steps)).alias("v"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector, in steps of 1/64."""
+    points = _whole_vectors(spark, data_dir, 64).select(
+        F.col("vec_id").alias("id"), "v", (F.col("vec_id") % 20 == 0).alias("is_query"))
     return knn.nearest(points, NEIGHBOURS)
 
 
@@ -110,3 +116,28 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which lines of every document repeat an earlier line, but for one word at most."""
     found = line_dedup.repeated_lines(read_table(spark, data_dir, "documents", "doc_id", "text"))
     return found.select("doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "removed")
+
+
+def collocated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, data_dir, "documents", "text", "lang"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector after ten rounds with eight centroids, in steps of 1/1024."""
+    return centroids.cluster(_whole_vectors(spark, data_dir, 1024), k=8, rounds=10, seed=3)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or holds."""
+    found = licenses.license_spans(read_table(spark, data_dir, "documents", "doc_id", "text"))
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    starts = F.col("names.start")
+    shares = F.concat(F.col("names.share"), F.col("wordings.share"), F.array(F.lit(0.0)))
+    return found.select(
+        "doc_id", "n_words", F.size("names").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), listed(F.col("names.label")).alias("base_labels"),
+        listed(F.concat("names.label", "wordings.label")).alias("labels"), F.array_max(shares).alias("score"), "wordings")
