@@ -34,6 +34,7 @@ FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\v\f\r", b"abcdefghij
 GAP, END = ord(" "), ord("\n")
 
 CHUNK = 1 << 20  # bytes of text that are fingerprinted together
+TASK_PHRASES = 400_000  # different phrases that a task counts before it sends them on
 MAP_BITS = 26
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -196,24 +197,36 @@ def phrase_counts(docs: DataFrame, least: int, longest: int) -> DataFrame:
         frequent = frequent.union(_counted(texts, least, range(3, longest + 1), _bit_map(pairs), 2))
     marks = docs.sparkSession.sparkContext.broadcast(_bit_map(frequent))
 
+    def frequent_words(lang: str, s: Sequences) -> Iterator[tuple[tuple[str, bytes, int], int]]:
+        open_at = s.places(0)
+        for n in range(longest + 1):
+            if n > 1:  # both shorter sequences inside have to be marked too
+                both = np.zeros(len(s.start) + 1, bool)
+                both[open_at] = True
+                at = s.places(n)
+                open_at = at[both[at] & both[at + 1]]
+            found = s.fingerprints(open_at, n)
+            use = _marked(marks.value, found)
+            for words, count in _spelled(s, open_at[use], n, found[use]):
+                yield (lang, words, n), count
+            open_at = open_at[use] if n else open_at
+
+    def batch(counts: Counter) -> pa.RecordBatch:
+        lang, phrase, words = zip(*counts)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(lang, pa.string()), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(words, pa.int32()),
+             pa.array(counts.values(), pa.int64())], names=["lang", "phrase", "words", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
         for lang, s in _sequences(batches):
-            rows = []
-            open_at = s.places(0)
-            for n in range(longest + 1):
-                if n > 1:  # both shorter sequences inside have to be marked too
-                    both = np.zeros(len(s.start) + 1, bool)
-                    both[open_at] = True
-                    at = s.places(n)
-                    open_at = at[both[at] & both[at + 1]]
-                found = s.fingerprints(open_at, n)
-                use = _marked(marks.value, found)
-                rows += [(words, n, count) for words, count in _spelled(s, open_at[use], n, found[use])]
-                open_at = open_at[use] if n else open_at
-            words, n, count = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(rows), pa.string()), pa.array(words, pa.binary()).cast(pa.string()),
-                 pa.array(n, pa.int32()), pa.array(count, pa.int64())], names=["lang", "phrase", "words", "n"])
+            for key, count in frequent_words(lang, s):
+                counts[key] += count
+            if len(counts) > TASK_PHRASES:
+                yield batch(counts)
+                counts.clear()
+        if counts:
+            yield batch(counts)
 
     spelled = texts.mapInArrow(run, "lang string, phrase string, words int, n bigint")
     return spelled.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
