@@ -9,8 +9,12 @@ from castgraph.sources.rounds import materialize
 
 
 def _smallest(edges: DataFrame) -> DataFrame:
-    """Per node the smallest of itself and its neighbours in edges(node, other)."""
-    return edges.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("root"))
+    """Per node the smallest of itself and its neighbours in edges(node, other).
+
+    Written before it is joined with the edges: only a join of two shuffled tables is
+    split where one node has a large share of the edges.
+    """
+    return materialize(edges.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("root")), "roots")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

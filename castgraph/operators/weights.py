@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from castgraph.functions.joins import BROADCAST_MAX_ROWS
 from castgraph.functions.text import half_up_w5
+from castgraph.sources.rounds import materialize
 
 
 def resum(pairs: DataFrame) -> DataFrame:
@@ -31,10 +32,10 @@ def edge_weights(pairs: DataFrame, vertex_bound: int | None = None) -> DataFrame
     if vertex_bound is not None and vertex_bound <= BROADCAST_MAX_ROWS:
         with_total = pairs.join(F.broadcast(totals), "src")
     else:
-        # A shuffle join, not a window over src: a source holding a large
-        # share of all edges is split over several tasks by the adaptive
-        # skew-join handling, where a window would give it to one task.
-        with_total = pairs.join(totals, "src")
+        # The totals are written first, so that the join is one of two shuffled
+        # tables: adaptive execution then splits a source that holds a large
+        # share of all edges over several tasks.
+        with_total = pairs.join(materialize(totals, "source_totals"), "src")
     w5 = half_up_w5(F.col("cnt"), F.col("total"))
     return (with_total.where(F.col("total") > 0)
             .select("src", "dst", "cnt", w5.alias("w5"))

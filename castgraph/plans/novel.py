@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from castgraph.functions.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 from castgraph.functions.text import LINE_DELIMITERS, NAME_LIST_DELIMITERS
 from castgraph.operators import cooc, dictionary as dic, extract, labels as lp, pagerank as pr
-from castgraph.operators import segments, spellings, weights
+from castgraph.operators import lookup, segmenter, segments, spellings, weights
 from castgraph.session import new_run_dir
 from castgraph.sources import tables, text_files as tf
 from castgraph.sources.rounds import RoundStore, materialize
@@ -241,6 +241,30 @@ def segmented_extraction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists
 
 
+def statistical_segmentation_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage one with our own word segmenter: the terms and names of every line.
+
+    It learns from four fifths of the segmented lines; how its names agree with the
+    other lines is written as a report, beside the name lists of each document.
+    """
+    g = NovelGraph(spark, data_dir)
+    segmented = tables.segmented_lines(spark, data_dir)
+    held_out = F.col("line_id") % 5 == 0
+    words = segmenter.word_counts(segmented.where(~held_out), g.dictionary)
+    cut = segmenter.segment(tables.spread(doc_lines(spark, data_dir)), words, ["line_id", "doc", "line_no"])
+    lists = materialize(segmenter.names_in_terms(materialize(cut, "terms"), g.dictionary), "term_names")
+    segmenter.agreement(lists, segmented.where(held_out), g.dictionary).write.parquet(g.out("agreement"))
+    _write_name_lists(lists.where(F.size("names") > 0), g.out, NAME_LIST_DELIMITERS)
+    return lists
+
+
+def names_outside_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that the segmenter saw and the dictionary lacks, with their mentions in all novels."""
+    g = NovelGraph(spark, data_dir)
+    new = materialize(lookup.new_names(tables.segmented_lines(spark, data_dir), g.dictionary), "new_names")
+    return lookup.outside_mentions(extract.typed_lines(g.novel), g.dictionary, new)
+
+
 def segmentation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per name, what the dictionary scan and the word segmenter each find and miss."""
     g = NovelGraph(spark, data_dir)

@@ -14,7 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castgraph.operators import components, cooc, labels as lp, pagerank as pr, weights
+from castgraph.operators import clustering, components, cooc, labels as lp, pagerank as pr, settling, weights
 from castgraph.session import new_run_dir
 from castgraph.sources import tables, text_files as tf
 from castgraph.sources.rounds import RoundStore, materialize
@@ -111,6 +111,19 @@ def connected_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.connected_names(_adjacency_edges(spark, data_dir))
 
 
+def name_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each name's neighbours in the adjacency files know each other."""
+    return clustering.name_clustering(_adjacency_edges(spark, data_dir))
+
+
+def settled_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every label change on the way to settled communities, which are written as text."""
+    turns = settling.settled_labels(_adjacency_edges(spark, data_dir))
+    found = lp.communities(settling.last_labels(turns))
+    tf.write_text(tf.communities_text(found), new_run_dir(spark, "communities"), order=["label"])
+    return turns
+
+
 def adjacency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacency lines whose form breaks what the rank and label jobs assume."""
     rows = tf.adjacency_rows(tables.adjacency_lines(spark, data_dir))
