@@ -162,8 +162,8 @@ def repeated_lines(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> Dat
     read_docs = stored(map_texts(placed, keep, f"n_lines bigint, {_LINES}", read), "lines")
     spot = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "line_no", *POSITION)
     every = read_docs.select("doc_id", *POSITION, F.inline("lines")).withColumn("spot", spot)
-    firsts = stored(every.groupBy("line").agg(F.min("spot").alias("spot"), F.first("halves").alias("halves")),
-                    "first_lines")
+    firsts = stored(every.groupBy("line").agg(F.min("spot").alias("spot"), F.count("*").alias("n"),
+                                              F.first("halves").alias("halves")), "first_lines")
 
     halves = firsts.select("line", F.explode("halves").alias("half"))
     shared = (halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b"))
@@ -186,8 +186,9 @@ def repeated_lines(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> Dat
              .join(texts.select(F.col("line").alias("earlier"), F.col("text").alias("other")), "earlier"))
     near = pairs.select("line", F.struct("one", "other").alias("texts")).mapInArrow(_checked, "line bigint").distinct()
 
-    first = firsts.join(near.withColumn("near", F.lit(True)), "line", "left").select(
-        "line", F.col("spot").alias("first"), "near")
+    # Only lines that are repeated, written first: adaptive execution can then split one that a third of the texts have.
+    first = stored(firsts.join(near.withColumn("near", F.lit(True)), "line", "left").where("n > 1 or near")
+                   .select("line", F.col("spot").alias("first"), "near"), "repeated_lines")
     removed = (every.join(first, "line").where((F.col("spot") != F.col("first")) | F.col("near"))
                .groupBy(*POSITION).agg(F.array_sort(F.collect_list("line_no")).alias("removed")))
     none = F.array().cast("array<int>")

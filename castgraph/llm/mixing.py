@@ -84,13 +84,40 @@ def settle(chance: np.ndarray, size: np.ndarray, rng: np.random.Generator, last:
     return np.array([round(p) if not OPEN < p < 1 - OPEN else p for p in chance], float)
 
 
+def exchange(chosen: np.ndarray, size: np.ndarray, words: float) -> np.ndarray:
+    """Bring the words of the chosen documents (1, others 0) nearer to a number of words.
+
+    Each step gives up one document for another, or changes only one, whichever comes
+    nearest, until no such step helps.
+    """
+    chosen = chosen.copy()
+    order = np.argsort(size, kind="stable")
+    while True:
+        over = chosen @ size - words
+        inside, outside = order[chosen[order] == 1], order[chosen[order] == 0]
+        # Nothing is a document of size 0, so a step can also only give up or only take one.
+        gives, takes = np.append(0, size[inside]), np.append(0, size[outside])
+        place = np.searchsorted(takes, gives - over)
+        left = np.stack([np.maximum(place - 1, 0), np.minimum(place, len(takes) - 1)])
+        miss = np.abs(over - gives + takes[left])
+        side, give = np.unravel_index(miss.argmin(), miss.shape)
+        if miss[side, give] >= abs(over) - OPEN:
+            return chosen
+        take = left[side, give]
+        chosen[inside[give - 1:give]] = 0
+        chosen[outside[take - 1:take]] = 1
+
+
 def _settled(rows: DataFrame, last: bool, turn: int, seed: int) -> DataFrame:
     """rows with their chances settled inside each block of a source."""
     def run(block: pa.Table) -> pa.Table:
-        # Long documents first: what is open in the end is short and misses little.
         block = block.sort_by([("size", "descending"), ("doc_id", "ascending"), ("row", "ascending")])
         rng = np.random.default_rng([seed, turn, block["source_no"][0].as_py(), block["block"][0].as_py()])
-        chance = settle(block["chance"].to_numpy(), block["size"].to_numpy(), rng, last)
+        before, size = block["chance"].to_numpy(), block["size"].to_numpy()
+        chance = settle(before, size, rng, last)
+        if last:  # what the last open documents miss is made up for by an exchange
+            free = (before > OPEN) & (before < 1 - OPEN)
+            chance[free] = exchange(chance[free], size[free], before[free] @ size[free])
         return block.set_column(block.column_names.index("chance"), "chance", pa.array(chance))
 
     spot = F.xxhash64(F.coalesce("doc_id", "row"), F.lit(turn))
