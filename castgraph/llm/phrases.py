@@ -228,7 +228,9 @@ def phrase_counts(docs: DataFrame, least: int, longest: int) -> DataFrame:
         if counts:
             yield batch(counts)
 
-    spelled = texts.mapInArrow(run, "lang string, phrase string, words int, n bigint")
+    # Every task sends each frequent phrase once, so a few long tasks send far less than one per part of a file.
+    tasks = 2 * docs.sparkSession.sparkContext.defaultParallelism
+    spelled = texts.coalesce(tasks).mapInArrow(run, "lang string, phrase string, words int, n bigint")
     return spelled.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
