@@ -33,8 +33,8 @@ BREAK = re.compile(rb"[.,;:!?\n-\r]")
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 GAP, END = ord(" "), ord("\n")
 
-CHUNK = 1 << 20  # bytes of text that are fingerprinted together
-TASK_PHRASES = 400_000  # different phrases that a task counts before it sends them on
+CHUNK = 1 << 19  # bytes of text; a few times as many are fingerprinted together
+TASK_PHRASES = 200_000  # different phrases that a task counts before it sends them on
 MAP_BITS = 26
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -65,7 +65,7 @@ class Sequences:
         edges = np.diff(inside)
         self.start, self.end = np.nonzero(edges == 1)[0], np.nonzero(edges == -1)[0]
         self.piece = np.cumsum(self.text == END)[self.start] if len(self.start) else self.start
-        self.up, down = _powers(1 << max(len(self.text), 2 * CHUNK).bit_length())
+        self.up, down = _powers(1 << max(len(self.text) - 1, 3 * CHUNK).bit_length())
         self.sums = np.zeros(len(self.text) + 1, np.uint64)
         np.cumsum(BYTE_VALUES[self.text] * down[:len(self.text)], out=self.sums[1:])
         self.salt = np.uint64(xxhash.xxh64_intdigest(lang.encode()))
@@ -105,7 +105,7 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Sequenc
             for part in _parts(text.as_py()):
                 waiting[lang].append(part)
                 size += len(part)
-                if size > 2 * CHUNK:
+                if size > 2 * CHUNK:  # below 4 * CHUNK, but for a longer piece
                     yield from ((k, Sequences(b"\n".join(v), k)) for k, v in waiting.items())
                     waiting, size = defaultdict(list), 0
     yield from ((k, Sequences(b"\n".join(v), k)) for k, v in waiting.items())
@@ -165,15 +165,17 @@ def _spelled(s: Sequences, at: np.ndarray, n: int, fingerprints: np.ndarray) ->
     at, fingerprints = at[order], fingerprints[order]
     begin = np.nonzero(np.append(True, fingerprints[1:] != fingerprints[:-1]))[0]
     count = np.diff(np.append(begin, len(at)))
-    start, size = s.start[at], s.end[at + n - 1] - s.start[at]
+    start = s.start[at].astype(np.int32)
+    size = (s.end[at + n - 1] - s.start[at]).astype(np.int32)
     first = np.repeat(begin, count)
     differs = size != size[first]
     # The bytes of all sequences beside those of the first one of their fingerprint.
     shared = np.minimum(size, size[first])
-    offset = np.arange(shared.sum()) - np.repeat(np.cumsum(shared) - shared, shared)
-    unequal = s.text[np.repeat(start, shared) + offset] != s.text[np.repeat(start[first], shared) + offset]
-    differs |= np.add.reduceat(unequal, np.cumsum(shared) - shared, dtype=np.int64) > 0
-    mixed = np.add.reduceat(differs, begin, dtype=np.int64) > 0
+    begins = (np.cumsum(shared) - shared).astype(np.int32)
+    offset = np.arange(shared.sum(), dtype=np.int32)
+    unequal = (s.text[np.repeat(start - begins, shared) + offset] != s.text[np.repeat(start[first] - begins, shared) + offset])
+    differs |= np.logical_or.reduceat(unequal, begins)
+    mixed = np.logical_or.reduceat(differs, begin)
     for b, c, several in zip(begin.tolist(), count.tolist(), mixed.tolist()):
         if several:
             yield from Counter(s.words(i, n) for i in at[b:b + c]).items()
