@@ -11,7 +11,7 @@ aggregation, and mirrored after the count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castgraph.functions.joins import bounded_broadcast
@@ -123,6 +123,26 @@ def strongest_partner(pairs: DataFrame) -> DataFrame:
                        ((-F.col("best.neg")).cast("double") / F.col("total").cast("double")).alias("share"))
 
 
+def similar_groups(df: DataFrame, group_col: str, item_col: str, places: int = 5) -> DataFrame:
+    """group, place, other, shared, similarity: for each group the others whose items are most like its own.
+
+    similarity is the number of shared items over that of the items of either group; ties go
+    to the smaller group.  Groups without a shared item are no neighbours.  Only groups that
+    share an item are compared, counted item by item; an item that very many groups have is
+    counted in blocks.
+    """
+    rows = materialize(df.select(group_col, item_col).distinct(), "group_items")
+    sizes = materialize(rows.groupBy(group_col).agg(F.count("*").alias("n")), "group_sizes")
+    pairs = group_pair_counts(rows, item_col, group_col)
+    own = sizes.select(F.col(group_col).alias("src"), F.col("n").alias("own"))
+    other = sizes.select(F.col(group_col).alias("dst"), F.col("n").alias("theirs"))
+    alike = pairs.join(own, "src").join(other, "dst").withColumn(
+        "similarity", F.col("cnt") / (F.col("own") + F.col("theirs") - F.col("cnt")))
+    best = Window.partitionBy("src").orderBy(F.desc("similarity"), "dst")
+    return (alike.withColumn("place", F.row_number().over(best)).where(F.col("place") <= places)
+            .select(F.col("src").alias(group_col), "place", F.col("dst").alias("other"), F.col("cnt").alias("shared"), "similarity"))
+
+
 def asymmetric_pairs(pairs: DataFrame) -> DataFrame:
     """a, b, cnt_ab, cnt_ba for unordered pairs whose two directions differ."""
     summed = (pairs.where(F.col("src") != F.col("dst"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castgraph.functions.joins import BROADCAST_MAX_ROWS
+from castgraph.functions.ordering import in_segments
 from castgraph.operators.pagerank import prepare_edges, state_join, vertices_of
 from castgraph.sources.rounds import RoundStore
 
@@ -90,6 +91,15 @@ def communities(labels: DataFrame) -> DataFrame:
     return grouped.select("label", "size", members.alias("members"))
 
 
+def community_segments(labels: DataFrame, most_members: int = 10_000) -> DataFrame:
+    """label, segment, members: communities of any size, at most most_members names in a row.
+
+    The members of a community's segments, joined by commas in their order, are those of communities().
+    """
+    parts = in_segments(labels, "label", "name", most_members)
+    return parts.select("label", "segment", F.array_join(F.transform("items", lambda x: x.cast("string")), ",").alias("members"))
+
+
 def label_flips(history: DataFrame, last: int = ROUNDS) -> DataFrame:
     """name, label_9, label_10, back: vertices whose label changes in the last round."""
     h = history.where(F.col("iteration").isin(last - 2, last - 1, last))

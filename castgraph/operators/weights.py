@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.functions.joins import BROADCAST_MAX_ROWS
+from castgraph.functions.ordering import in_segments
 from castgraph.functions.text import half_up_w5
 from castgraph.sources.rounds import materialize
 
@@ -49,6 +50,12 @@ def adjacency(edges: DataFrame) -> DataFrame:
     return grouped.select("src", "neighbors", F.size("neighbors").cast("bigint").alias("degree"))
 
 
+def adjacency_segments(edges: DataFrame, most_neighbors: int = 10_000) -> DataFrame:
+    """src, segment, neighbors: like adjacency(), but a source with many neighbours has several rows."""
+    links = edges.select("src", F.struct("dst", "weight").alias("neighbor"))
+    return in_segments(links, "src", "neighbor", most_neighbors).withColumnRenamed("items", "neighbors")
+
+
 def weight_sums(edges: DataFrame) -> DataFrame:
     """src, degree, w5_sum, off, ok: how far a source's rounded weights sum from one."""
     sums = edges.groupBy("src").agg(F.count("*").alias("degree"), F.sum("w5").alias("w5_sum"))

@@ -332,6 +332,13 @@ def cooc_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return cooc.group_pair_counts(found, "doc", "name")
 
 
+def similar_casts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document the five others whose names are most like its own."""
+    g = NovelGraph(spark, data_dir)
+    found = extract.line_matches(g.novel, g.names).select("doc", F.explode(F.array_distinct("names")).alias("name"))
+    return cooc.similar_groups(found, "doc", "name")
+
+
 def strongest_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each name, the name it shares the most lines with."""
     return cooc.strongest_partner(NovelGraph(spark, data_dir).pairs)
@@ -489,6 +496,11 @@ def communities_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_positions(text, [F.col("label").asc()]).select("pos", "value")
 
 
+def community_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The communities in rows of at most 10,000 names, for graphs of any size."""
+    return lp.community_segments(NovelGraph(spark, data_dir).labels)
+
+
 def label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label state of rounds 0 to 10, kept partitioned by iteration."""
     g = NovelGraph(spark, data_dir)

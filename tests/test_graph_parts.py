@@ -1,4 +1,4 @@
-"""Settled communities, clustering and numbered text lines against plain Python."""
+"""Communities, clustering, similar groups, hubs and numbered text lines against plain Python."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from collections import defaultdict
 
 import pytest
 
-from castgraph.operators import clustering, settling
+from castgraph.operators import clustering, components, cooc, labels as lp, settling, weights
 from castgraph.plans import stages
 from castgraph.sources import tables, text_files as tf
 from castgraph.sources.numbered_lines import numbered_lines
+from castgraph.sources.rounds import materialize
 
 
 def check_turns(rows, edges, most_changes=settling.MOST_CHANGES):
@@ -100,3 +101,49 @@ def test_lines_have_their_real_numbers_in_files_read_in_parts(spark, tmp_path):
         finally:
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
         assert {tuple(r) for r in found} == wanted and len(found) == len(wanted)
+
+
+def test_segments_join_to_whole_groups(spark):
+    labels = spark.createDataFrame([(f"n{i:03d}", "big" if i % 4 else f"l{i % 8}") for i in range(200)], "name string, label string")
+    whole = {r["label"]: r["members"] for r in lp.communities(labels).collect()}
+    parts = defaultdict(list)
+    for r in lp.community_segments(labels, most_members=7).orderBy("label", "segment").collect():
+        assert r["segment"] == len(parts[r["label"]]) and r["members"].count(",") < 7
+        parts[r["label"]].append(r["members"])
+    assert {label: ",".join(p) for label, p in parts.items()} == whole
+    edges = spark.createDataFrame([("a", f"b{i}", i / 10) for i in range(9)] + [("c", "a", 1.0)], "src string, dst string, weight double")
+    rows = weights.adjacency_segments(edges, most_neighbors=4).orderBy("src", "segment").collect()
+    assert [(r["src"], r["segment"], len(r["neighbors"])) for r in rows] == [("a", 0, 4), ("a", 1, 4), ("a", 2, 1), ("c", 0, 1)]
+    assert [n for r in rows[:3] for n in r["neighbors"]] == weights.adjacency(edges).where("src = 'a'").first()["neighbors"]
+
+
+def test_similar_groups_equal_a_plain_comparison(spark):
+    rng = random.Random(1)
+    rows = [(f"d{rng.randint(0, 14)}", f"n{rng.randint(0, 20)}") for _ in range(150)] + [("alone", "nobody else")]
+    sets = defaultdict(set)
+    for d, n in rows:
+        sets[d].add(n)
+    wanted = set()
+    for d, own in sets.items():
+        alike = sorted((-len(own & s) / len(own | s), o, len(own & s)) for o, s in sets.items() if o != d and own & s)
+        wanted |= {(d, i, o, n, -s) for i, (s, o, n) in enumerate(alike[:5], 1)}
+    found = cooc.similar_groups(spark.createDataFrame(rows, "doc string, name string"), "doc", "name")
+    assert {tuple(r) for r in found.collect()} == wanted
+
+
+def test_a_hub_is_split_in_joins(spark):
+    """Adaptive execution spreads the links of one node over several tasks."""
+    links = spark.range(60_000).selectExpr("'hub' node", "concat('n', id) other")
+    pairs = materialize(links.selectExpr("node src", "other dst", "1L cnt"), "pairs")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        for joined, rows in ((components._large_star(links), 60_000), (weights.edge_weights(pairs), 60_000)):
+            assert len(joined.collect()) == rows
+            assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
