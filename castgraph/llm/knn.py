@@ -5,24 +5,26 @@ or less from its pivot p, the product with a vector v lies within r*|v| of p*v.
 So the k-th largest of p*v - r*|v| over all vectors is a bound that the k-th
 neighbour of every query in the group reaches, and a vector is sent to the group
 only if p*v + r*|v| reaches that bound too.  Each group is then solved on its own,
-a large one in several blocks, and the best of the blocks are merged.
+in as many blocks as its queries and the vectors sent to it need, and the best of
+the blocks are merged.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castgraph.llm.rows import stored
 from castgraph.session import ship_package
 
-GROUP_QUERIES = 2_048
-MOST_PIVOTS = 1_024
+BLOCK_QUERIES = 2_048
 BLOCK_VECTORS = 16_384
+MOST_PIVOTS = 1_024
 SLACK = 1e-6  # relative room for rounding in the bounds
 
 
@@ -70,13 +72,23 @@ def best(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
     return pa.table({"row": own[whose], "query_id": queries["id"].to_numpy()[whose], "vec_id": found, "score": score})
 
 
-def nearest(points: DataFrame, k: int) -> DataFrame:
+def _blocks(rows: dict[int, int], size: int) -> Column:
+    """The number of blocks of a row's group, of about size rows each."""
+    known = [F.lit(x) for g, n in rows.items() for x in (g, max(1, -(-n // size)))]
+    return F.coalesce(F.create_map(*known)[F.col("group")], F.lit(1)) if known else F.lit(1)
+
+
+def nearest(points: DataFrame, k: int, pivots_per_root: float = 1 / 8, block_queries: int = BLOCK_QUERIES,
+            block_vectors: int = BLOCK_VECTORS) -> DataFrame:
     """query_id, rank, vec_id, score: the k largest inner products of every query.
 
     points has id (bigint), v (array of whole numbers as bigint) and is_query.
     Every row but the query's own is a candidate; equal scores go to the smaller
     id.  Rows whose id or v is null take no part, and vectors of different length
     count as filled up with zeros.  A query with fewer candidates gets them all.
+
+    The number of pivots grows with the square root of the number of queries, by
+    pivots_per_root.  block_queries and block_vectors bound what one task holds.
     """
     spark = points.sparkSession
     ship_package(spark)
@@ -84,7 +96,7 @@ def nearest(points: DataFrame, k: int) -> DataFrame:
                     .withColumn("row", F.monotonically_increasing_id()), "vectors")
     queries = points.where("is_query").select("row", "id", "v")
     n_queries = queries.count()
-    wanted = min(MOST_PIVOTS, max(1, -(-n_queries // GROUP_QUERIES)))
+    wanted = min(MOST_PIVOTS, max(1, math.ceil(pivots_per_root * math.sqrt(n_queries))))
     chosen = queries.orderBy(F.xxhash64("id"), "row").limit(wanted).select("v").toArrow()
     pivots = matrix(chosen["v"].combine_chunks()) if n_queries else np.zeros((1, 0))
 
@@ -121,22 +133,34 @@ def nearest(points: DataFrame, k: int) -> DataFrame:
               .where(F.col("place") == k + 1).collect()}
     bound = np.array([bounds.get(g, -np.inf) for g in groups])
 
+    def wanted_by(v: np.ndarray) -> np.ndarray:
+        """Whether each group (column) needs each vector (row)."""
+        return reach(v)[1] >= bound
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((wanted_by(matrix(b.column(0))).sum(0) for b in batches), np.zeros(len(groups), int))
+        yield pa.RecordBatch.from_arrays([pa.array(groups), pa.array(total)], names=["group", "n"])
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            at, to = np.nonzero(reach(matrix(b.column(2)))[1] >= bound)
+            at, to = np.nonzero(wanted_by(matrix(b.column(2))))
             yield pa.RecordBatch.from_arrays([*(c.take(pa.array(at)) for c in b.columns), pa.array(groups[to])],
                                              names=["row", "id", "v", "group"])
 
-    sent = points.select("row", "id", "v").mapInArrow(route, "row bigint, id bigint, v array<bigint>, group bigint")
     # A group's queries and vectors are cut into blocks, and every pair of blocks is one unit of work.
-    query_blocks = {int(g): int(-(-n // GROUP_QUERIES)) for g, n in zip(groups, summary["n"])}
-    vector_blocks = max(1, -(-points.count() // BLOCK_VECTORS))
-    n_query_blocks = F.create_map(*(F.lit(x) for pair in query_blocks.items() for x in pair))[F.col("group")] \
-        if query_blocks else F.lit(1)
-    left = (grouped.withColumn("qb", F.pmod(F.xxhash64("row"), n_query_blocks))
-            .withColumn("vb", F.explode(F.sequence(F.lit(0), F.lit(vector_blocks - 1)))))
-    right = (sent.withColumn("vb", F.pmod(F.xxhash64("row"), F.lit(vector_blocks)).cast("int"))
-             .withColumn("qb", F.explode(F.sequence(F.lit(0).cast("bigint"), (n_query_blocks - 1).cast("bigint")))))
+    sent = {r["group"]: r["n"] for r in points.select("v").mapInArrow(count, "group bigint, n bigint")
+            .groupBy("group").agg(F.sum("n").alias("n")).collect()}
+    query_blocks = _blocks({int(g): int(n) for g, n in zip(groups, summary["n"])}, block_queries)
+    vector_blocks = _blocks(sent, block_vectors)
+
+    def dealt(rows: DataFrame, own: tuple[str, Column], other: tuple[str, Column]) -> DataFrame:
+        """Each row in one block of its own kind, copied to every block of the other kind."""
+        return (rows.withColumn(own[0], F.pmod(F.xxhash64("row"), own[1]).cast("int"))
+                .withColumn(other[0], F.explode(F.sequence(F.lit(0), other[1] - 1))))
+
+    left = dealt(grouped, ("qb", query_blocks), ("vb", vector_blocks))
+    right = dealt(points.select("row", "id", "v").mapInArrow(route, "row bigint, id bigint, v array<bigint>, group bigint"),
+                  ("vb", vector_blocks), ("qb", query_blocks))
 
     def solve(q: pa.Table, v: pa.Table) -> pa.Table:
         if not q.num_rows or not v.num_rows:
