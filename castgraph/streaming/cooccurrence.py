@@ -7,16 +7,25 @@ stream is de-duplicated on ``line_id`` with Spark's stateful
 ``dropDuplicates``; the state lives in the query's checkpoint, so a copy
 delivered after a restart is still dropped.
 
-Each micro-batch is turned into partial results (pair counts, mentions per
-hour, or first days of pairs) and written with ``foreachBatch`` to its own
-folder ``batch=<id>`` of a result table.  A batch that is replayed after a
-failure overwrites its own folder, so nothing is counted twice; the final
-answer folds all batch folders with an aggregation.
+Pair counts are running totals: the query keeps one total per pair in its state
+and nothing else is written, so their size follows the pairs and not the number of
+batches.  ``stream_pair_counts`` reads the totals of the last finished batch from
+the checkpoint, in any session.
+
+For mentions per hour and first days of pairs each micro-batch is turned into partial
+results and written with ``foreachBatch`` to its own folder ``batch=<id>`` of a result
+table.  A batch that is replayed after a failure overwrites its own folder, so nothing
+is counted twice; the final answer folds all batch folders with an aggregation.
+
+All state lies in RocksDB: on the executors' disks, not in their memory, and after
+every batch in the checkpoint, from which a lost executor's share is loaded again.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +34,12 @@ from pyspark.sql import types as T
 from castgraph.functions.timeparts import utc_day, utc_hour
 from castgraph.operators import cooc, extract
 
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 NOVEL_LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("file_name", T.StringType()),
@@ -46,9 +61,20 @@ def _batch_path(table_dir: str, batch_id: int) -> str:
     return posixpath.join(table_dir, f"batch={batch_id}")
 
 
-def pair_partials(lines: DataFrame) -> DataFrame:
-    """src, dst, cnt of one batch of first-delivered lines."""
-    return cooc.pair_counts(lines, "names")
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streaming queries started here keep their state in RocksDB; a restarted one keeps what it began with."""
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def hourly_partials(lines: DataFrame) -> DataFrame:
@@ -72,33 +98,49 @@ def first_day_partials(lines: DataFrame) -> DataFrame:
     return fwd.unionByName(back)
 
 
-PARTIALS = {"pairs": pair_partials, "hourly": hourly_partials, "first_day": first_day_partials}
+PARTIALS = {"hourly": hourly_partials, "first_day": first_day_partials}
+
+
+def count_pairs(spark: SparkSession, source_dir: str, names: list[str], checkpoint_dir: str,
+                files_per_batch: int = 1) -> None:
+    """Add every file now in source_dir to the running pair counts and stop; resumes from checkpoint_dir."""
+    lines = line_stream(spark, source_dir, names, files_per_batch)
+    totals = cooc.unordered_pairs(lines.select(
+        F.array_sort(F.array_distinct("names")).alias("items"), F.lit(1).cast("bigint").alias("groups")))
+    with state_on_disk(spark):
+        (totals.writeStream.format("noop").outputMode("update")
+         .option("checkpointLocation", checkpoint_dir)
+         .trigger(availableNow=True).start().awaitTermination())
 
 
 def run_stream(spark: SparkSession, source_dir: str, names: list[str], table_dir: str,
-               checkpoint_dir: str, kind: str = "pairs", files_per_batch: int = 1) -> None:
+               checkpoint_dir: str, kind: str, files_per_batch: int = 1) -> None:
     """Process every file now in source_dir and stop; resumes from checkpoint_dir."""
     build = PARTIALS[kind]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         build(batch).write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
 
-    query = (line_stream(spark, source_dir, names, files_per_batch).writeStream
-             .foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    lines = line_stream(spark, source_dir, names, files_per_batch)
+    with state_on_disk(spark):
+        (lines.writeStream.foreachBatch(write_batch)
+         .option("checkpointLocation", checkpoint_dir)
+         .trigger(availableNow=True).start().awaitTermination())
 
 
 def _partials(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.option("basePath", table_dir).parquet(table_dir).drop("batch")
 
 
-def stream_pair_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """src, dst, cnt folded over every batch written so far."""
-    return _partials(spark, table_dir).groupBy("src", "dst").agg(
-        F.sum("cnt").cast("bigint").alias("cnt"))
+def stream_pair_counts(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """src, dst, cnt: the running totals that count_pairs keeps in checkpoint_dir.
+
+    The query must have finished a batch.
+    """
+    kept = spark.read.format("state-metadata").load(checkpoint_dir)
+    totals = kept.where("operatorName = 'stateStoreSave'").first()["operatorId"]
+    state = spark.read.format("statestore").option("operatorId", totals).load(checkpoint_dir)
+    return cooc.mirror(state.select("key.a", "key.b", F.col("value.sum").alias("cnt")))
 
 
 def stream_hourly_mentions(spark: SparkSession, table_dir: str) -> DataFrame:

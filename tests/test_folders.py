@@ -60,11 +60,11 @@ def test_stopped_runs_go_on_from_their_last_complete_round(spark):
 
 
 def test_restarted_stream_counts_a_repeated_line_once(spark, tmp_path):
-    source, table, state = (str(tmp_path / n) for n in ("source", "table", "state"))
+    source, state = str(tmp_path / "source"), str(tmp_path / "state")
     loaded = datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc)
     for part, lines in enumerate([[(1, "Ana Bo"), (2, "nobody")], [(1, "Ana Bo"), (3, "Bo Ana Cy")]]):
         spark.createDataFrame([(i, "a.txt", i, t, loaded) for i, t in lines], stream.NOVEL_LINE_SCHEMA).coalesce(1).write.parquet(
             f"{source}/part={part}")
-        stream.run_stream(spark, source + "/*", ["Ana", "Bo", "Cy"], table, state)
-    assert rows(stream.stream_pair_counts(spark, table).where("src < dst")) == [
+        stream.count_pairs(spark, source + "/*", ["Ana", "Bo", "Cy"], state)
+    assert rows(stream.stream_pair_counts(spark, state).where("src < dst")) == [
         ("Ana", "Bo", 2), ("Ana", "Cy", 1), ("Bo", "Cy", 1)]
