@@ -53,11 +53,19 @@ def join_columns(key: str, hot: dict) -> list[str]:
     return [key, "salt"] if hot else [key]
 
 
-def salted_edges(edges: DataFrame, key: str, other: str, hot: dict, partitions: int) -> DataFrame:
-    """edges hash-partitioned by their join columns; a hot key's rows spread by a hash of other."""
-    if hot:
-        edges = edges.withColumn("salt", F.pmod(F.xxhash64(other), _buckets(key, hot)).cast("int"))
-    return edges.repartition(partitions, *join_columns(key, hot))
+def salted_edges(edges: DataFrame, key: str, other: str, hot: dict) -> DataFrame:
+    """edges with a salt column if any key is hot: a hot key's rows are spread by a hash of other."""
+    if not hot:
+        return edges
+    return edges.withColumn("salt", F.pmod(F.xxhash64(other), _buckets(key, hot)).cast("int"))
+
+
+def salts_in_use(edges: DataFrame, key: str) -> dict:
+    """The hot keys of edges from salted_edges, each with its number of buckets."""
+    if "salt" not in edges.columns:
+        return {}
+    used = edges.where("salt > 0").groupBy(key).agg(F.max("salt").alias("last"))
+    return {r[key]: r["last"] + 1 for r in used.collect()}
 
 
 def salted_state(state: DataFrame, name: str, hot: dict) -> DataFrame:

@@ -66,7 +66,7 @@ def label_propagation(edges: DataFrame, rounds: int = ROUNDS, store: RoundStore
     spark = edges.sparkSession
     store = store or RoundStore(spark, job="label")
     small = vertex_bound is not None and vertex_bound <= BROADCAST_MAX_ROWS
-    e, hot = prepare_edges(edges.select("src", "dst", "w5"), small, "dst", "src")
+    e, hot = prepare_edges(edges.select("src", "dst", "w5"), small, "dst", "src", store)
     saved = store.last_round(rounds)
     if start is not None:
         state = store.save(start.select("name", "label"), start_round)

@@ -7,20 +7,25 @@ present from round 1 on.  There is no damping by default and no teleport,
 so the rank of vertices without out-edges is lost.
 
 The edges never move between rounds: when the vertex count is proven small
-the rank state is broadcast to the edge scan, otherwise the edges are
-hash-partitioned by source once and cached, and only the state is
-shuffled.  A source holding more than a partition's share of the edges is
-salted, so its edges are spread over several partitions.  The contributions are summed with partial aggregation, so a
+the rank state is broadcast to the edge scan, otherwise the edges are written
+once in buckets by source beside the saved rounds, and only the state is
+shuffled.  A run that is taken up again finds them there.  A source holding more
+than a partition's share of the edges is salted, so its edges are spread over
+several buckets.  The contributions are summed with partial aggregation, so a
 vertex with a huge in-degree does not make one task do the work.
 """
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castgraph.functions.joins import BROADCAST_MAX_ROWS, hot_keys, join_columns, salted_edges, salted_state
+from castgraph.functions.joins import (BROADCAST_MAX_ROWS, hot_keys, join_columns, salted_edges, salted_state,
+                                       salts_in_use)
 from castgraph.functions.ordering import with_positions
+from castgraph.sources.bucketed import open_bucketed, write_bucketed
 from castgraph.sources.rounds import RoundStore
 
 ROUNDS = 20
@@ -38,19 +43,21 @@ def initial_ranks(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("name")).distinct().withColumn("rank", F.lit(1.0))
 
 
-def prepare_edges(edges: DataFrame, small: bool, key: str, other: str) -> tuple[DataFrame, dict]:
-    """(cached edges, hot keys) for the rounds.
+def prepare_edges(edges: DataFrame, small: bool, key: str, other: str, store: RoundStore) -> tuple[DataFrame, dict]:
+    """(edges, hot keys) for the rounds.
 
-    Small graphs keep the edges as they are (the state is broadcast to
-    them); large ones are partitioned by the join columns once, hot keys salted.
+    Small graphs keep the edges as they are, cached (the state is broadcast to
+    them); large ones are bucketed by the join columns once for each store, hot keys salted.
     """
     if small:
         return edges.cache(), {}
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(edges, key, partitions)
-    placed = salted_edges(edges, key, other, hot, partitions).cache()
-    placed.count()  # the planner knows how cached rows are partitioned once they are there
-    return placed, hot
+    spark, folder = edges.sparkSession, posixpath.join(store.root, "edges")
+    placed = open_bucketed(spark, folder)
+    if placed is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        hot = hot_keys(edges, key, partitions)
+        placed = write_bucketed(salted_edges(edges, key, other, hot), folder, partitions, join_columns(key, hot))
+    return placed, salts_in_use(placed, key)
 
 
 def state_join(edges: DataFrame, key: str, state: DataFrame, small: bool, hot: dict) -> DataFrame:
@@ -87,7 +94,7 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float | None = Non
     spark = edges.sparkSession
     store = store or RoundStore(spark, job="rank")
     small = vertex_bound is not None and vertex_bound <= BROADCAST_MAX_ROWS
-    e, hot = prepare_edges(edges.select("src", "dst", "weight"), small, "src", "dst")
+    e, hot = prepare_edges(edges.select("src", "dst", "weight"), small, "src", "dst", store)
     vertices = vertices_of(e).cache()
     saved = store.last_round(rounds)
     if start is not None:

@@ -21,7 +21,8 @@ from castgraph.sources.folders import numbered_folders
 class RoundStore:
     """Parquet folder holding one partition per saved round.
 
-    Given the folder of a stopped run, it goes on with that run's rounds.
+    Given the folder of a stopped run, it goes on with that run's rounds.  A store
+    belongs to one graph: what a run prepared from its edges is kept there too.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, job: str = "rounds"):

@@ -6,7 +6,8 @@ import pytest
 
 from castgraph.functions.joins import hot_keys
 from castgraph.operators import labels as lp, pagerank as pr, weights
-from castgraph.sources.rounds import materialize
+from castgraph.sources.bucketed import open_bucketed, write_bucketed
+from castgraph.sources.rounds import RoundStore, materialize
 
 
 def hub_edges(spark):
@@ -29,23 +30,38 @@ def test_hub_is_hot(spark):
 
 @pytest.mark.parametrize("hub", [True, False])
 def test_edges_stay_in_place(spark, hub):
-    """No exchange lies above the cached edges, whether a key is hot or not."""
+    """The edges are joined in the partitions they lie in, also by a later session."""
     edges = hub_edges(spark).select("src", "dst", "weight")
     if not hub:
         edges = materialize(spark.range(80).selectExpr(
             "concat('n', id) src", "concat('n', (id + 1) % 80) dst", "1.0D weight"), "ring")
         partitions = spark.conf.get("spark.sql.shuffle.partitions")
         assert not hot_keys(edges, "src", int(partitions))
-    placed, hot = pr.prepare_edges(edges, False, "src", "dst")
-    assert bool(hot) == hub
-    state = materialize(pr.initial_ranks(edges), "ranks")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = pr.state_join(placed, "src", state, False, hot)._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        placed.unpersist()
-    assert "Exchange" not in plan[:plan.index("InMemoryRelation")], plan
+    store = RoundStore(spark)
+    pr.prepare_edges(edges, False, "src", "dst", store)
+    for session in (spark, spark.newSession()):
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        session.conf.set("spark.sql.shuffle.partitions", "8")
+        nothing = session.createDataFrame([], edges.schema)  # the saved edges are used
+        placed, hot = pr.prepare_edges(nothing, False, "src", "dst", store)
+        assert bool(hot) == hub
+        state = materialize(pr.initial_ranks(placed), "ranks")
+        joined = pr.state_join(placed, "src", state, False, hot)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        session.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        assert "Exchange" not in plan[:plan.index("Bucketed: true")], plan
+        assert joined.count() == edges.count()
+
+
+def test_an_unfinished_table_is_not_opened(spark):
+    root = RoundStore(spark).root
+    assert open_bucketed(spark, root) is None
+    rows = spark.createDataFrame([("a'b", 1), (None, 2)], "`odd name` string, n int")
+    assert sorted(r["n"] for r in write_bucketed(rows, root, 2, ["odd name"]).collect()) == [1, 2]
+    # What a writer leaves that is stopped.
+    (spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .parquet(f"{root}/note=1"))
+    assert open_bucketed(spark, root).count() == 2
 
 
 def test_salted_rank_equals_broadcast_rank(spark):
