@@ -1,16 +1,17 @@
 """Removal of passages that an earlier document already has, by sorted passages.
 
-A passage is LENGTH bytes.  Sorting all suffixes of the corpus would put equal
-passages side by side; a passage then repeats an earlier one if a smaller document
-comes before or after it while the suffixes still agree in LENGTH bytes.  The sort
-is split so that every task orders only suffixes that can meet:
+A passage is LENGTH bytes.  In the sorted suffixes of the corpus, the longest previous
+factor of a place is what it shares with the nearest suffixes before and after it that
+belong to a smaller document (the previous and next smaller positions).  A passage
+repeats an earlier one if that factor has LENGTH bytes or more.  The sort is split so
+that every task orders only suffixes that can meet:
 
 1. Each passage is represented by its anchor, the piece of ANCHOR bytes in it with
    the smallest hash.  Equal passages have equal anchors, and neighbouring passages
    mostly share theirs, so about one anchor in seventeen bytes is left.
 2. Anchors are brought together by hash.  Those that only one document has are done.
 3. The passages around the others are brought together by anchor and sorted; those
-   with an earlier document beside them are marked.
+   whose previous factor is long enough are marked.
 4. The marked bytes are cut out of the documents.
 
 What many documents share is settled inside each batch where possible: of equal
@@ -225,20 +226,25 @@ def _passages(n_buckets: int, heavy: np.ndarray):
 
 
 def repeated(suffixes: list[np.ndarray], docs: np.ndarray) -> np.ndarray:
-    """Whether a smaller document has the same passage.
+    """Whether each suffix's longest previous factor reaches a whole passage.
 
-    suffixes are the passages' bytes as big-endian words, first word first.  In
-    suffix order, and by document among equal passages, the nearest smaller
-    document stands before a passage, as far back as the passages stay equal.
+    suffixes are the passages' bytes as big-endian words, first word first.  The longest
+    match in a smaller document starts at the previous or at the next smaller position:
+    the nearest place before or after a suffix, in suffix order, that belongs to a smaller
+    document.  Equal passages are ordered by document, so the next smaller position lies
+    beyond them and agrees in less than a passage; the previous one decides.
     """
     order = np.lexsort([docs, *suffixes[::-1]])
-    same = np.ones(max(len(order) - 1, 0), bool)
+    at = np.arange(len(order))
+    agrees = np.ones(max(len(order) - 1, 0), bool)  # with the suffix before, in a whole passage
     for word in suffixes:
-        same &= word[order[1:]] == word[order[:-1]]
-    begin = np.nonzero(np.append(True, ~same))[0][:len(order)]
-    earliest = np.repeat(docs[order[begin]], np.diff(np.append(begin, len(order))))
+        agrees &= word[order[1:]] == word[order[:-1]]
+    new_passage = np.append(True, ~agrees)[:len(order)]
+    new_document = new_passage | np.append(True, docs[order[1:]] != docs[order[:-1]])[:len(order)]
+    first_equal = np.maximum.accumulate(np.where(new_passage, at, 0))
+    previous_smaller = np.maximum.accumulate(np.where(new_document, at, 0)) - 1
     out = np.zeros(len(order), bool)
-    out[order] = docs[order] > earliest
+    out[order] = previous_smaller >= first_equal
     return out
 
 

@@ -60,3 +60,12 @@ def test_repeated_ids_do_not_hide_an_earlier_document(spark):
     finally:
         spark.conf.set(size, before)
     assert sorted((r["doc_id"], r["n_removed"]) for r in found) == [(1, 0)] + [(7, len(text))] * 3
+
+
+def test_previous_smaller_positions_find_every_earlier_passage():
+    rng = np.random.default_rng(1)
+    for n in [0, 1, 2, 40] * 20:
+        words, docs = [rng.integers(0, 3, n).astype(np.uint64) for _ in range(2)], rng.integers(0, 5, n)
+        rows = list(zip(*words, docs)) if n else []
+        wanted = [any(o[:2] == r[:2] and o[2] < r[2] for o in rows) for r in rows]
+        assert passages.repeated(words, docs).tolist() == wanted
