@@ -2,11 +2,12 @@
 
 A fingerprint has 64 bits; a bit is set when it is set in more than half of the
 hashes of the text's shingles.  Fingerprints link when at most three bits
-differ.  Cut into three segments, two of them then have at most one wrong bit
-each, and words one bit apart share the codeword that one of them decodes to
-(see golay).  So for each pair of segments a fingerprint is stored under its two
-codewords and looked up under those nearby: every link meets in a join on equal
-keys, and the differing bits are counted there.
+differ.  One of their four quarters is then equal, and of the two halves of the
+rest one has at most one differing bit.  Words one bit apart share the codeword
+that one of them decodes to (see golay).  So for each quarter and half a
+fingerprint is stored under the quarter and the half's codeword, and looked up
+under the codewords nearby: every link meets in a join on equal keys of 28 bits,
+and the differing bits are counted there.
 
 Copies share a fingerprint and are collapsed before the join, so a text copied a
 million times is looked up once.
@@ -28,7 +29,8 @@ from castgraph.operators.components import component_roots
 from castgraph.llm.rows import stored
 from castgraph.llm.words import map_texts
 
-SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit, number of bits
+QUARTER_BITS, CODE_BITS = 16, 12
+HALVES = (16, 40)  # first bits of the halves of the rest, when the quarter comes first
 MOST_BITS = 3
 CHUNK = 1 << 16
 
@@ -62,15 +64,18 @@ def fingerprints(docs: DataFrame, shingle_words: int, carry: Sequence[str] = ())
 
 def _keys(values: np.ndarray, lookup: bool) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the fingerprints and, for each key, the place of its fingerprint."""
-    words = [(values.view(np.uint64) >> np.uint64(at) & np.uint64((1 << n) - 1)).astype(np.int64)
-             for at, n in SEGMENTS]
-    codes = [golay.nearby(w) if lookup else golay.nearest(w)[:, None] for w in words]
+    bits = values.view(np.uint64)
     keys, places = [], []
-    for pair, (a, b) in enumerate(((0, 1), (0, 2), (1, 2))):
-        key = (pair << 24) + (codes[a][:, :, None] << 12) + codes[b][:, None, :]
-        use = (codes[a] >= 0)[:, :, None] & (codes[b] >= 0)[:, None, :]
-        keys.append(key[use])
-        places.append(np.nonzero(use)[0])
+    for first in range(0, 64, QUARTER_BITS):
+        turned = bits >> np.uint64(first) | bits << np.uint64(-first % 64)
+        quarter = (turned & np.uint64((1 << QUARTER_BITS) - 1)).astype(np.int64)
+        for start in HALVES:
+            word = (turned >> np.uint64(start) & np.uint64((1 << golay.LENGTH) - 1)).astype(np.int64)
+            codes = golay.nearby(word) if lookup else golay.nearest(word)[:, None]
+            place, choice = np.nonzero(codes >= 0)
+            part = len(keys) << QUARTER_BITS + CODE_BITS
+            keys.append(part + (quarter[place] << CODE_BITS) + codes[place, choice])
+            places.append(place)
     return np.concatenate(keys), np.concatenate(places)
 
 
