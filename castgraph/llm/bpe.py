@@ -215,7 +215,8 @@ def encode(docs: DataFrame, definition: Broadcast, carry: Sequence[str] = ("doc_
 
     docs has text (string); null is the empty text and has no ids.  The strings
     of added tokens in a text become those tokens.  With decoded set, the ids are
-    decoded again at once, into the column decoded.
+    decoded again at once, into the column decoded.  Every row gives one row,
+    repeated ones too; an empty table gives an empty result.
     """
     def work(texts: list[bytes]) -> dict[str, pa.Array]:
         vocabulary = _vocabulary(definition)

@@ -122,7 +122,8 @@ def find_spans(docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame
 
     docs has text (string); null is empty.  spans is an array of (start, number
     of the kind, end, kind, score) in text order; places count characters from 0,
-    end is exclusive.  A text without personal data has an empty array.
+    end is exclusive.  A text without personal data has an empty array.  Every row
+    gives one row, repeated ones too; an empty table gives an empty result.
     """
     kinds = (*BASE_KINDS, *MORE_KINDS)
     none = F.array().cast("array<string>")
