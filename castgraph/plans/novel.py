@@ -596,13 +596,13 @@ def approx_name_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct name pairs and of graph vertices."""
     from castgraph.operators import approx
-    return approx.distinct_pairs(NovelGraph(spark, data_dir).line_sets, "names")
+    return approx.distinct_pairs(NovelGraph(spark, data_dir, reused=True).line_sets, "names")
 
 
 def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name pairs sharing at least a thousandth of all pair counts."""
     from castgraph.operators import approx
-    return approx.heavy_pairs(NovelGraph(spark, data_dir).line_sets, "names")
+    return approx.heavy_pairs(NovelGraph(spark, data_dir, reused=True).line_sets, "names")
 
 
 def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
