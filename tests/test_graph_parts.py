@@ -131,6 +131,19 @@ def test_similar_groups_equal_a_plain_comparison(spark):
     assert {tuple(r) for r in found.collect()} == wanted
 
 
+def test_similar_groups_are_the_same_in_any_number_of_chunks(spark):
+    """Ties go to the smaller group, also when equal groups lie in different chunks."""
+    rows = [(d, n) for d in range(40) for n in range(12) if (d + n) % 4] + [(40, 99), (41, None)]
+    df = spark.createDataFrame(rows, "doc int, name int")
+    sets = {d: {n for g, n in rows if g == d} for d in range(40)}
+    wanted = set()
+    for d, own in sets.items():
+        alike = sorted((-len(own & s) / len(own | s), o, len(own & s)) for o, s in sets.items() if o != d)
+        wanted |= {(d, i, o, n, -s) for i, (s, o, n) in enumerate(alike[:5], 1)}
+    for chunk in (3, 16, 100):
+        assert {tuple(r) for r in cooc.similar_groups(df, "doc", "name", chunk=chunk).collect()} == wanted
+
+
 def test_a_hub_is_split_in_joins(spark):
     """Adaptive execution spreads the links of one node over several tasks."""
     links = spark.range(60_000).selectExpr("'hub' node", "concat('n', id) other")
