@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from castgraph.functions.joins import hot_keys
+from castgraph.functions.joins import ROUND_BROADCAST_MAX_ROWS, hot_keys, sent_each_round
 from castgraph.operators import labels as lp, pagerank as pr, weights
 from castgraph.sources.bucketed import open_bucketed, write_bucketed
 from castgraph.sources.rounds import RoundStore, materialize
@@ -85,3 +85,15 @@ def test_close_ranks_are_ordered_in_full(spark):
     order = lambda **kw: [r["name"] for r in pr.ranking(ranks, **kw).orderBy("pos").collect()]
     assert order(decimals=None) == ["b", "c", "a"]
     assert order() == ["a", "b", "c"]
+
+
+def test_a_large_state_is_not_broadcast_in_every_round(spark):
+    """The files of a large state can be small, so their size must not decide."""
+    edges = materialize(spark.createDataFrame([("a", "b", 5, 0.5), ("b", "a", 5, 0.5)], "src string, dst string, w5 int, weight double"), "edges")
+    ranks = materialize(pr.initial_ranks(edges), "ranks")
+    state = materialize(lp.initial_labels(edges), "state")
+    large = sent_each_round(ranks.withColumnRenamed("name", "src"), ROUND_BROADCAST_MAX_ROWS + 1)
+    for joined, rows in ((pr.rank_step(edges, ranks, ranks.select("name"), small=False), 2),
+                         (lp.label_step(edges, state, small=False), 2), (edges.join(large, "src"), 2)):
+        assert joined.count() == rows
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
