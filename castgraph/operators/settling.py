@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castgraph.functions.joins import bounded_broadcast
+from castgraph.functions.joins import sent_each_round
 from castgraph.operators.pagerank import vertices_of
 from castgraph.sources.rounds import materialize
 
@@ -21,9 +21,9 @@ MOST_CHANGES = 50
 
 def _wishes(edges: DataFrame, state: DataFrame, size: int, most_changes: int) -> DataFrame:
     """name, wish: names that support another label more than their own, and the one they support most."""
-    theirs = bounded_broadcast(state.select(F.col("name").alias("dst"), "label"), size)
+    theirs = sent_each_round(state.select(F.col("name").alias("dst"), "label"), size)
     votes = edges.join(theirs, "dst").groupBy(F.col("src").alias("name"), "label").agg(F.sum("w5").alias("support"))
-    own = bounded_broadcast(state.select("name", F.col("label").alias("own"), "changes"), size)
+    own = sent_each_round(state.select("name", F.col("label").alias("own"), "changes"), size)
     best = votes.join(own, "name").where(F.col("changes") < most_changes).groupBy("name").agg(
         F.min(F.struct((-F.col("support")).alias("less"), "label")).alias("best"),
         F.sum(F.when(F.col("label") == F.col("own"), F.col("support")).otherwise(0)).alias("present"))
@@ -50,8 +50,8 @@ def settled_labels(edges: DataFrame, most_changes: int = MOST_CHANGES) -> DataFr
         waiting = wishes.count()
         if not waiting:
             break
-        rival = bounded_broadcast(wishes.select(F.col("name").alias("dst"), F.col("lot").alias("other")), waiting)
-        mine = bounded_broadcast(wishes.select(F.col("name").alias("src"), "lot"), waiting)
+        rival = sent_each_round(wishes.select(F.col("name").alias("dst"), F.col("lot").alias("other")), waiting)
+        mine = sent_each_round(wishes.select(F.col("name").alias("src"), "lot"), waiting)
         blocked = links.join(mine, "src").join(rival, "dst").where("other < lot").select(F.col("src").alias("name")).distinct()
         moves = materialize(wishes.join(blocked, "name", "left_anti").select("name", "wish"), "moves")
         rows.append(moves.select(F.lit(turn).alias("turn"), "name", F.col("wish").alias("label")))
