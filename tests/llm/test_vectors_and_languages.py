@@ -56,10 +56,31 @@ def test_every_text_is_counted(spark, monkeypatch):
 
 def test_a_model_keeps_the_most_frequent_n_grams(spark):
     rows = [("en", f"g{i:03}", 1 + (i < 300) + (i < 100)) for i in range(900)] + [("fr", "abcd", 1)]
-    kept = language_id.most_frequent(spark.createDataFrame(rows, "language string, gram string, n bigint"), 200).collect()
-    english = [r["n"] for r in kept if r["language"] == "en"]
-    assert english.count(3) == 100 and 60 < english.count(2) < 140 and english.count(1) == 0
-    assert [r["gram"] for r in kept if r["language"] == "fr"] == ["abcd"]
+    counts = spark.createDataFrame(rows, "language string, gram string, n bigint")
+    kept = [tuple(r) for part in range(4) for r in language_id.in_part(counts, part, 4).collect()]
+    english = [n for language, _, n in kept if language == "en"]
+    assert english.count(3) == 100 and english.count(2) == 200 and english.count(1) == 600
+    assert [gram for language, gram, _ in kept if language == "fr"] == ["abcd"]
+
+
+def test_parts_of_the_n_grams_score_like_all_at_once(spark, monkeypatch):
+    rng = random.Random(8)
+    letters = {"en": "abcde fgh", "fr": "abcdé ijk", "zh": "漢字學文 語言"}
+    rows = [(i, lang, "".join(rng.choice(letters[lang]) for _ in range(rng.randint(0, 60))))
+            for i, lang in enumerate(rng.choices(list(letters), k=400))]
+    docs = spark.createDataFrame([*rows, (400, None, "ωψ xyz"), (401, None, None)], "doc_id bigint, lang string, text string")
+
+    def found():
+        model = language_id.train(docs)
+        scored = language_id._scored(docs, model, ["doc_id"]).orderBy("doc_id").collect()
+        return model.parts, [(r["lang_pred"], r["accepted"]) for r in scored], [(r["score"], r["mean"]) for r in scored]
+
+    parts, labels, scores = found()
+    monkeypatch.setattr(language_id, "PART_CELLS", 3_000)
+    more, labels_by_part, scores_by_part = found()
+    assert parts == 1 and more > 2
+    assert labels_by_part == labels and len(labels) == 402
+    np.testing.assert_allclose(scores_by_part, scores, rtol=1e-5)
 
 
 def test_a_language_with_one_document_is_learned(spark):
