@@ -97,3 +97,15 @@ def test_a_large_state_is_not_broadcast_in_every_round(spark):
                          (lp.label_step(edges, state, small=False), 2), (edges.join(large, "src"), 2)):
         assert joined.count() == rows
         assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_votes_of_a_small_graph_stay_in_place(spark):
+    """A round groups the edges where they lie; only the labels are sent to them."""
+    # A made-up ring, in which no name has more links than the others.
+    edges = materialize(spark.range(80).selectExpr("id src", "(id + 1) % 80 dst", "1L w5"), "ring")
+    placed, hot = pr.prepare_edges(edges, True, "dst", "src", RoundStore(spark))
+    best = lp.best_labels(lp.label_votes(placed, materialize(lp.initial_labels(edges), "labels"), True, hot))
+    assert {(r["src"], r["new_label"]) for r in best.collect()} == {(i, (i + 1) % 80) for i in range(80)}
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan[:plan.index("InMemoryRelation")], plan
+    placed.unpersist()
