@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from castgraph.functions.joins import ROUND_BROADCAST_MAX_ROWS, hot_keys, sent_each_round
+from castgraph.functions.ordering import with_positions
 from castgraph.operators import labels as lp, pagerank as pr, weights
 from castgraph.sources.bucketed import open_bucketed, write_bucketed
 from castgraph.sources.rounds import RoundStore, materialize
@@ -109,3 +110,18 @@ def test_votes_of_a_small_graph_stay_in_place(spark):
     plan = best._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan[:plan.index("InMemoryRelation")], plan
     placed.unpersist()
+
+
+@pytest.mark.parametrize("damping", [None, 0.85])
+def test_packed_edges_give_the_same_ranks(spark, damping):
+    """Repeated links count each time, names without a rank send nothing."""
+    edges = hub_edges(spark).select("src", "dst", "weight")
+    # Made-up links: one is repeated, one leads to a name without links of its own.
+    edges = materialize(edges.union(edges.where("src = 'x'")).union(
+        spark.createDataFrame([("x", "end", 0.5)], edges.schema)), "links")
+    numbers = materialize(with_positions(pr.vertices_of(edges), ["name"]), "numbers")
+    ranks = materialize(pr.initial_ranks(edges).where("name <> 'n03'"), "ranks")
+    packed = pr.packed_rank_step(pr.packed_edges(edges, numbers), ranks, numbers, numbers.count(), damping)
+    plain = pr.rank_step(edges, ranks, numbers.select("name"), True, damping)
+    assert dict(packed.collect()) == pytest.approx(dict(plain.collect()))
+    assert packed.count() == 64
